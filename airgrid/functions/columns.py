@@ -11,10 +11,6 @@ from pyspark.sql import functions as F
 
 from airgrid.functions.vocabulary import KNOT_IN_MS
 
-_DATE_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$|^[0-9]{4}/[0-9]{2}/[0-9]{2}$"
-_TIME_FORM = r"^[0-9]{2}:[0-9]{2}$"
-
-
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -35,19 +31,28 @@ def local_timestamp(date: str | Column, time: str | Column) -> Column:
 
     Null for anything else, including impossible dates such as 2013-02-30 and
     hours outside 00-23.  No time zone is applied, so daylight-saving changes
-    never move a reading.
+    never move a reading.  The form is checked with length and character
+    tests (removing the digits must leave exactly the separators), which is
+    much cheaper per row than a regular expression.
     """
     d, t = _col(date), _col(time)
-    well_formed = d.rlike(_DATE_FORM) & t.rlike(_TIME_FORM)
+    sep = F.substring(d, 5, 1)
+    date_form = (
+        (F.length(d) == 10)
+        & sep.isin("-", "/")
+        & (F.substring(d, 8, 1) == sep)
+        & (F.translate(d, "0123456789", "") == F.concat(sep, sep))
+    )
+    time_form = (F.length(t) == 5) & (F.translate(t, "0123456789", "") == ":") & (F.substring(t, 3, 1) == ":")
     ts = F.try_make_timestamp_ntz(
-        F.substring(d, 1, 4).try_cast("int"),
-        F.substring(d, 6, 2).try_cast("int"),
-        F.substring(d, 9, 2).try_cast("int"),
-        F.substring(t, 1, 2).try_cast("int"),
-        F.substring(t, 4, 2).try_cast("int"),
+        F.substring(d, 1, 4).cast("int"),
+        F.substring(d, 6, 2).cast("int"),
+        F.substring(d, 9, 2).cast("int"),
+        F.substring(t, 1, 2).cast("int"),
+        F.substring(t, 4, 2).cast("int"),
         F.lit(0),
     )
-    return F.when(well_formed, ts)
+    return F.when(date_form & time_form, ts)
 
 
 def epoch_seconds(ts: str | Column) -> Column:
@@ -126,15 +131,30 @@ def stem_of(name: str | Column) -> Column:
     return F.substring_index(_col(name), ".", 1)
 
 
+def _last_piece(stem: Column) -> Column:
+    return F.substring_index(stem, "_", -1)
+
+
+def _all_digits(text: Column) -> Column:
+    return (F.length(text) > 0) & (F.translate(text, "0123456789", "") == "")
+
+
 def file_group_of(source_file: str | Column) -> Column:
-    """Group token of ``hourly_<group>_<year>.csv`` (``RH_DP`` keeps its underscore)."""
-    return F.regexp_extract(stem_of(source_file), r"^hourly_(.+)_[^_]*$", 1)
+    """Group token of ``hourly_<group>_<year>.csv`` (``RH_DP`` keeps its underscore).
+
+    Plain substring arithmetic rather than a regular expression, since it runs
+    once per reading.  Empty when the name has no such form.
+    """
+    stem = stem_of(source_file)
+    size = F.length(stem) - F.lit(7) - F.length(_last_piece(stem)) - F.lit(1)
+    return F.when(stem.startswith("hourly_") & (size > 0), F.substring(stem, 8, size)).otherwise(F.lit(""))
 
 
 def file_year_of(source_file: str | Column) -> Column:
     """Year of ``hourly_<group>_<year>.csv``; null when it is not a number."""
-    last = F.regexp_extract(stem_of(source_file), r"_([^_]*)$", 1)
-    return F.when(last.rlike(r"^[0-9]+$"), last.try_cast("int"))
+    stem = stem_of(source_file)
+    last = _last_piece(stem)
+    return F.when(F.instr(stem, "_") > 0, F.when(_all_digits(last), last.try_cast("int")))
 
 
 def format_percent(x: str | Column) -> Column:

@@ -4,8 +4,8 @@ Instead of joining twelve per-group tables on (site_code, ts), the ingested
 rows of all groups are aggregated once by (site_code, ts).  The same hour of
 the four weather groups and of every pollutant group lands in one output row,
 with a presence flag per group, which is exactly what the inner joins compute
-but with a single shuffle.  The shuffle is hash-partitioned by ``site_code``,
-so every later per-site window (clipping, lags, previous-day statistics,
+but without a join.  The input arrives hash-partitioned by ``site_code``, so
+this aggregation and every later per-site window (clipping, lags, previous-day statistics,
 splits, scaling) reuses it without another exchange.  A site contributes at
 most one row per hour, so no partition key is hotter than the hours of a
 site's record, however many instruments report.
@@ -43,8 +43,11 @@ def _from_group(group: str, column: str) -> F.Column:
 def site_hour_panel(ingested: DataFrame, pollutants: list[str] | None = None) -> DataFrame:
     """One row per (site_code, ts): weather values, pollutant values and group flags.
 
-    ``ingested`` is the output of ``ingest_hourly`` (or its stored partitions).
-    Column ``has_<group>`` says whether the group has a row at that hour.
+    ``ingested`` is the output of ``ingest_hourly``, which is already
+    hash-partitioned by site, so this aggregation needs no shuffle of its own.
+    Stored ingest partitions read back from disk should be passed through
+    ``.repartition("site_code")`` first.  Column ``has_<group>`` says whether the
+    group has a row at that hour.
     """
     chosen = [p for p in POLLUTANTS if pollutants is None or p[0] in pollutants]
     groups = WEATHER_GROUPS + [tok for tok, _, _ in chosen]
@@ -55,7 +58,6 @@ def site_hour_panel(ingested: DataFrame, pollutants: list[str] | None = None) ->
             aggs.append(_from_group(tok, c).alias(f"{tok}__{c}"))
     return (
         ingested.filter(F.col("file_group").isin(groups))
-        .repartition("site_code")
         .groupBy(*KEY)
         .agg(*aggs)
     )

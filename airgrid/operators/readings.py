@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airgrid.functions.columns import (
@@ -15,6 +15,7 @@ from airgrid.functions.columns import (
     site_code,
 )
 from airgrid.functions.vocabulary import MIN_COVERAGE_ROWS, PARAMETER_NAMES, PARAMETERS
+from airgrid.session import bounded_broadcast
 
 _TIME_OK = r"^([01][0-9]|2[0-3]):[0-5][0-9]$"
 
@@ -40,11 +41,11 @@ def valid_readings(raw: DataFrame) -> DataFrame:
 def keep_sites(df: DataFrame, sites: DataFrame, site_col: str = "site_code") -> DataFrame:
     """Rows whose site is in the allow-list (exact text match).
 
-    A left semi join; the adaptive planner broadcasts the list when its runtime
-    size is small and shuffles otherwise.
+    A left semi join; the list is broadcast when it holds at most a million
+    sites, and joined by shuffle otherwise.
     """
     allowed = sites.select(F.col(sites.columns[0]).alias(site_col)).distinct()
-    return df.join(allowed, site_col, "left_semi")
+    return df.join(bounded_broadcast(allowed, 1_000_000), site_col, "left_semi")
 
 
 def normalize_readings(raw: DataFrame, compat: bool = False) -> DataFrame:
@@ -119,11 +120,19 @@ def coverage_counts(wide: DataFrame) -> DataFrame:
 def ensure_coverage(wide: DataFrame, min_rows: int = MIN_COVERAGE_ROWS) -> DataFrame:
     """Keep (file_group, year, site_code) with strictly more than ``min_rows`` rows.
 
-    The counts table has one row per site-year-group, so it is small next to the
-    hourly rows; the semi join reuses the aggregation's shuffle output.
+    The rows are hash-partitioned by ``site_code`` and counted with a window
+    over (file_group, year, site_code), which that partitioning already
+    satisfies.  This avoids a second scan of the raw table for the counts, and
+    the output stays clustered by site for the per-site steps that follow.  A
+    window partition holds at most one row per hour of one site-year.
     """
-    covered = coverage_counts(wide).filter(F.col("hours") > F.lit(min_rows)).drop("hours")
-    return wide.join(covered, ["file_group", "year", "site_code"], "left_semi")
+    w = Window.partitionBy("file_group", "year", "site_code")
+    return (
+        wide.repartition("site_code")
+        .withColumn("_hours", F.count(F.lit(1)).over(w))
+        .filter(F.col("_hours") > F.lit(min_rows))
+        .drop("_hours")
+    )
 
 
 def ingest_hourly(
@@ -135,7 +144,7 @@ def ingest_hourly(
 
     Valid rows only, allow-listed sites only (skipped when ``sites`` is None),
     instruments averaged, one column per parameter, poorly covered site-years
-    dropped.
+    dropped.  The result is hash-partitioned by ``site_code``.
     """
     v = valid_readings(raw)
     if sites is not None:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airgrid.session import spread
 from airgrid.sources.tables import read_table
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw long-form hourly readings as delivered."""
-    return read_table(spark, data_dir, "hourly_readings")
+    return spread(read_table(spark, data_dir, "hourly_readings"))
 
 
 def allowlist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,4 +35,4 @@ def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved forecasts of finished experiment runs."""
-    return read_table(spark, data_dir, "stored_predictions")
+    return spread(read_table(spark, data_dir, "stored_predictions"))

@@ -50,3 +50,20 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a large input at least one partition per core.
+
+    A table stored as a few big row groups is read by as many tasks; when that
+    is fewer than the cores available, the rows are redistributed round-robin
+    so the per-row work runs in parallel.  Inputs that already have enough
+    partitions, as on a cluster reading many files, are left untouched.
+    Column pruning still reaches the scan through the round-robin exchange,
+    and Spark sorts before a round-robin repartition, so a retried task places
+    rows exactly as before.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

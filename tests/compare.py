@@ -20,12 +20,12 @@ def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _plain(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
-        return v
+        return dt.datetime(v.year, v.month, v.day)
     if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, float) and math.isnan(v):
