@@ -132,9 +132,12 @@ def model_features(dataset: DataFrame, sigma: float = 10.0, short: bool = False)
         df = prev_day_stats(df, "y")
     df = time_lag(df, "y", 1)
     df = time_lag(df, "y", 2)
-    if not short:
-        df = df.select("*", *one_hot_columns("ts"))
-    df = df.dropna(how="any")
+    # Calendar dummies are never null (ts never is), so rows are dropped on
+    # the other columns and the 43 dummies are added afterwards; this keeps
+    # the null filter small for the optimizer.
+    nullable = [*WEATHER_COLUMNS, "y", "y_24h", "y_48h"] + ([] if short else PREV_STATS)
+    df = df.dropna(how="any", subset=nullable)
     df = minmax_scale(df, "y", "y_scaled")
-    cols = FEATURE_TABLE_COLUMNS if not short else ["site_code", "ts", *WEATHER_COLUMNS, "y", "y_scaled", "y_24h", "y_48h"]
-    return df.select(*cols)
+    if short:
+        return df.select("site_code", "ts", *WEATHER_COLUMNS, "y", "y_scaled", "y_24h", "y_48h")
+    return df.select(*FEATURE_TABLE_COLUMNS[: FEATURE_TABLE_COLUMNS.index("hour_0")], *one_hot_columns("ts"))

@@ -67,3 +67,31 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``airgrid`` importable in the Python workers of this session.
+
+    Jobs that run Pandas functions on executors need the package there.  The
+    package sources are zipped once per Spark context and added with
+    ``addPyFile``, which distributes them to every executor.
+    """
+    import os
+    import zipfile
+
+    import airgrid
+
+    sc = spark.sparkContext
+    if getattr(sc, "_airgrid_shipped", False):
+        return
+    root = os.path.dirname(os.path.abspath(airgrid.__file__))
+    fd, path = tempfile.mkstemp(prefix="airgrid-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(path, "w") as z:
+        for dirpath, _, names in os.walk(root):
+            for name in names:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(dirpath, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(path)
+    sc._airgrid_shipped = True
