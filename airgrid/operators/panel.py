@@ -156,7 +156,7 @@ def weather_filter_audit(panel: DataFrame, rules: DataFrame, compat: bool = Fals
     counts = flagged.agg(*[F.count_if(cond).alias(name) for name, cond in steps])
     parts = []
     for i, (name, _) in enumerate(steps):
-        removed = "0" if i == 0 else f"`{steps[i - 1][0]}` - `{name}`"
+        removed = "CAST(0 AS BIGINT)" if i == 0 else f"`{steps[i - 1][0]}` - `{name}`"
         parts.append(f"'{name}', {i + 1}, `{name}`, {removed}")
     long = counts.selectExpr(f"stack({len(steps)}, {', '.join(parts)}) as (step, seq, rows, removed)")
     return long.select(
