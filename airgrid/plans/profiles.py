@@ -11,14 +11,20 @@ from airgrid.operators import features as Fe
 from airgrid.operators import profile as Pr
 from airgrid.operators.metrics import score_table
 from airgrid.plans.preparation import dataset, pollutant_datasets
+from airgrid.session import checkpointed
 
 PROFILE_COLUMNS = WEATHER_COLUMNS + ["value"]
 DATASET_COLUMNS = ["site_code", "ts", *WEATHER_COLUMNS, "value"]
 
 
 def clipped(spark: SparkSession, data_dir: str, pollutant: str = "88101", min_rows: int = MIN_COVERAGE_ROWS) -> DataFrame:
-    """One pollutant's rows with extreme highs removed over the whole table (10 sample sd)."""
-    return Fe.sigma_clip(dataset(spark, data_dir, pollutant, min_rows), "value", 10.0, by=None)
+    """One pollutant's rows with extreme highs removed over the whole table (10 sample sd).
+
+    Profiles read these rows in several branches (statistics, then bins or
+    ranks), so they are checkpointed once to the shared folder: the chain from
+    the raw readings runs a single time and every branch sees the same values.
+    """
+    return checkpointed(Fe.sigma_clip(dataset(spark, data_dir, pollutant, min_rows), "value", 10.0, by=None))
 
 
 def sigma_clip_target(
@@ -83,9 +89,8 @@ def corr_spearman(spark: SparkSession, data_dir: str, pollutant: str = "88101",
 
 def corr_compare(spark: SparkSession, data_dir: str, pollutant: str = "88101", min_rows: int = MIN_COVERAGE_ROWS) -> DataFrame:
     """For each pair of different columns, whether Spearman exceeds Pearson."""
-    return Pr.corr_compare(
-        corr_pearson(spark, data_dir, pollutant, min_rows), corr_spearman(spark, data_dir, pollutant, min_rows)
-    )
+    c = clipped(spark, data_dir, pollutant, min_rows)
+    return Pr.corr_compare(Pr.corr_pearson(c, PROFILE_COLUMNS), Pr.corr_spearman(c, PROFILE_COLUMNS, ["site_code", "ts"]))
 
 
 def lag_target(
