@@ -83,7 +83,11 @@ def pooled_score_table(
         F.count(F.lit(1)).alias("n"),
         *(extra or []),
     )
-    errors = pairs.select(*by, abs_error(y, p).alias("_ae"), pct_error(y, p).alias("_ape"))
-    md_ae = exact_quantiles(errors, by, "_ae", [0.5], ["mdae"]).drop("n")
-    md_ape = exact_quantiles(errors, by, "_ape", [0.5], ["mdape"]).drop("n")
-    return moments.join(md_ae, by, "left").join(md_ape, by, "left")
+    errors = pairs.select(*by, abs_error(y, p).alias("mdae"), pct_error(y, p).alias("mdape"))
+    long = errors.unpivot(by, ["mdae", "mdape"], "_metric", "_v")
+    med = exact_quantiles(long, [*by, "_metric"], "_v", [0.5], ["_m"])
+    wide = med.groupBy(*by).agg(
+        F.max(F.when(F.col("_metric") == "mdae", F.col("_m"))).alias("mdae"),
+        F.max(F.when(F.col("_metric") == "mdape", F.col("_m"))).alias("mdape"),
+    )
+    return moments.join(wide, by, "left")

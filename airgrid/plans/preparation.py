@@ -23,6 +23,7 @@ from airgrid.functions.vocabulary import (
 from airgrid.operators import panel as P
 from airgrid.operators import readings as R
 from airgrid.plans.inputs import allowlist, exclusion_rules, readings
+from airgrid.session import checkpointed
 from airgrid.sources.tables import write_partitioned
 
 # ---------------------------------------------------------------- ingest
@@ -248,7 +249,8 @@ def describe_weather(spark: SparkSession, data_dir: str, min_rows: int = MIN_COV
     """Count, mean, sample sd, min, quartiles and max of each weather column."""
     from airgrid.operators.profile import describe
 
-    return describe(build_weather_table(spark, data_dir, min_rows), WEATHER_COLUMNS)
+    weather = checkpointed(build_weather_table(spark, data_dir, min_rows))
+    return describe(weather, WEATHER_COLUMNS)
 
 
 def exceedance_counts(spark: SparkSession, data_dir: str, min_rows: int = MIN_COVERAGE_ROWS) -> DataFrame:
