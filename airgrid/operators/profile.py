@@ -94,7 +94,8 @@ def histogram(df: DataFrame, col: str, max_bins: int = 50) -> DataFrame:
         .when(h == 0, F.floor(F.sqrt(F.col("n").cast("double"))))
         .otherwise(F.ceil((F.col("mx") - F.col("mn")) / h))
     )
-    st = st.withColumn("bins", F.least(raw_bins.cast("int"), F.lit(max_bins)))
+    # No values, no bins; least() would otherwise turn a null bin count into max_bins.
+    st = st.filter(F.col("n") > 0).withColumn("bins", F.least(raw_bins.cast("int"), F.lit(max_bins)))
     st = st.withColumns(
         {
             "lo0": F.when(F.col("mx") == F.col("mn"), F.col("mn") - 0.5).otherwise(F.col("mn")),

@@ -6,9 +6,9 @@
   UNPIVOT (SELECT row_number() OVER () AS rid, wind_dir, wind_speed, temperature, pressure, rel_hum, value FROM clip)
   ON wind_dir, wind_speed, temperature, pressure, rel_hum, value INTO NAME c VALUE v
 ), xy AS (
-  SELECT p.a, p.b, x.v AS xv, y.v AS yv FROM pairs p JOIN long x ON x.c = p.a JOIN long y ON y.c = p.b AND y.rid = x.rid
+  SELECT x.c AS a, y.c AS b, x.v AS xv, y.v AS yv FROM long x JOIN long y ON y.rid = x.rid
 )
-SELECT a, b, count(*)::BIGINT AS n,
-  CASE WHEN count(*) < 2 OR stddev_samp(xv) = 0 OR stddev_samp(yv) = 0 THEN NULL
-       WHEN a = b THEN 1.0 ELSE covar_samp(xv, yv) / (stddev_samp(xv) * stddev_samp(yv)) END AS r
-FROM xy GROUP BY a, b
+SELECT p.a, p.b, count(xy.xv)::BIGINT AS n,
+  CASE WHEN count(xy.xv) < 2 OR stddev_samp(xy.xv) = 0 OR stddev_samp(xy.yv) = 0 THEN NULL
+       WHEN p.a = p.b THEN 1.0 ELSE covar_samp(xy.xv, xy.yv) / (stddev_samp(xy.xv) * stddev_samp(xy.yv)) END AS r
+FROM pairs p LEFT JOIN xy ON xy.a = p.a AND xy.b = p.b GROUP BY p.a, p.b
