@@ -134,19 +134,23 @@ def top_sites(ds: DataFrame, k: int) -> DataFrame:
     return ds.join(F.broadcast(ranked), "site_code", "inner")
 
 
-def sample_site(
-    spark: SparkSession, data_dir: str, pollutant: str = "88101", seed: int = 7, min_rows: int = MIN_COVERAGE_ROWS
-) -> DataFrame:
-    """All rows of one site, picked with chance proportional to its row count.
+def pick_site(ds: DataFrame, seed: int = 7) -> DataFrame:
+    """All rows of one site, drawn with chance proportional to its row count.
 
     One row is drawn uniformly by taking the smallest seeded hash of the row
     key, a global ``min_by`` that is combined map-side; its site's rows are
     then kept.  The draw does not depend on partitioning or input order.
     """
-    ds = dataset(spark, data_dir, pollutant, min_rows)
     key = F.xxhash64(F.lit(seed), F.col("site_code"), F.col("ts").cast("string"))
     chosen = ds.agg(F.min_by("site_code", F.struct(key, F.col("site_code"), F.col("ts"))).alias("site_code"))
-    return ds.join(F.broadcast(chosen), "site_code", "left_semi").select(*DATASET_COLUMNS)
+    return ds.join(F.broadcast(chosen), "site_code", "left_semi")
+
+
+def sample_site(
+    spark: SparkSession, data_dir: str, pollutant: str = "88101", seed: int = 7, min_rows: int = MIN_COVERAGE_ROWS
+) -> DataFrame:
+    """All rows of one site, picked with chance proportional to its row count."""
+    return pick_site(dataset(spark, data_dir, pollutant, min_rows), seed).select(*DATASET_COLUMNS)
 
 
 def persistence_pairs(ds: DataFrame, days: int = 1) -> DataFrame:

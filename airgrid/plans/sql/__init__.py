@@ -28,3 +28,8 @@ def reference_sql(name: str) -> str:
 def available() -> list[str]:
     """Names of all jobs that have reference SQL."""
     return sorted(p.stem for p in _HERE.glob("*.sql") if not p.stem.startswith("_"))
+
+
+def chained_sql(body: str, part: str = "_chain") -> str:
+    """``body`` appended to the shared common table expressions of ``part``."""
+    return (_HERE / f"{part}.sql").read_text() + body

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import glob
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airgrid.plans import catalog, forecasts, preparation, readings
-from airgrid.plans.sql import reference_sql
+from airgrid.plans.sql import chained_sql, reference_sql
 from airgrid.streaming import ingest as streaming
 from tests.compare import assert_frames_match, assert_same, duckdb_result
 
@@ -73,13 +73,6 @@ def test_preparation_chain_matches_reference_sql(spark, data_root, name):
     assert_same(df, _lowered(name, 300), sf01)
 
 
-def _copy_tables(src: str, names: list[str]) -> str:
-    out = tempfile.mkdtemp(prefix="airgrid-data-")
-    for n in names:
-        shutil.copy(os.path.join(src, f"{n}.parquet"), os.path.join(out, f"{n}.parquet"))
-    return out
-
-
 def test_ingest_rerun_adds_nothing(spark, sf0001):
     out = os.path.join(tempfile.mkdtemp(prefix="airgrid-ingest-"), "interim")
     raw = spark.read.parquet(os.path.join(sf0001, "hourly_readings.parquet"))
@@ -130,3 +123,46 @@ def test_plans_stay_in_the_jvm(spark, sf001):
     assert "SinglePartition" not in plan
     scan = [line for line in plan.split("\n") if "FileScan parquet" in line and "hourly_readings" in line]
     assert scan and all("date_of_last_change" not in line for line in scan)
+
+
+def test_approximate_distinct_within_two_percent(spark, sf001):
+    got = {(r.file_group, r.year): (r.site_hours, r.rows) for r in readings.approx_distinct_site_hours(spark, sf001).collect()}
+    exact = duckdb_result(
+        chained_sql("SELECT file_group, year, count(DISTINCT (site_code, ts)) AS h, count(*) AS n FROM valid GROUP BY ALL"),
+        sf001,
+    )
+    assert len(exact) == len(got)
+    for r in exact.itertuples(index=False):
+        est, rows = got[(r.file_group, int(r.year))]
+        assert rows == r.n and abs(est - r.h) <= 0.02 * r.h
+
+
+def test_approximate_percentiles_rank_error(spark, sf001):
+    q = readings.approx_target_quantiles(spark, sf001).toPandas()
+    values = readings.normalize_readings(spark, sf001).filter(F.col("value").isNotNull()).toPandas()
+    for name, part in q.groupby("parameter_name"):
+        v = values.loc[values.parameter_name == name, "value"].sort_values().to_numpy()
+        n = len(v)
+        assert int(part.n.iloc[0]) == n
+        assert list(part.sort_values("p").q) == sorted(part.q)
+        for p, x in zip(part.p, part.q):
+            lo, hi = (v < x).sum(), (v <= x).sum()
+            assert lo - 0.01 * n <= p * n <= hi + 0.01 * n
+
+
+def test_picked_site_is_complete(spark):
+    from airgrid.plans.profiles import pick_site
+
+    # Made-up rows: three sites of different sizes.
+    rows = [(s, dt.datetime(2014, 1, 1, h)) for s, k in (("a", 3), ("b", 10), ("c", 20)) for h in range(k)]
+    ds = spark.createDataFrame(rows, "site_code string, ts timestamp_ntz")
+    picks = []
+    for seed in range(60):
+        got = pick_site(ds, seed).collect()
+        sites = {r.site_code for r in got}
+        assert len(sites) == 1
+        site = sites.pop()
+        assert len(got) == sum(1 for s, _ in rows if s == site)
+        picks.append(site)
+    assert picks.count("c") > picks.count("a")
+    assert pick_site(ds.repartition(5), 3).collect()[0].site_code == pick_site(ds, 3).collect()[0].site_code
