@@ -91,3 +91,16 @@ def pooled_score_table(
         F.max(F.when(F.col("_metric") == "mdape", F.col("_m"))).alias("mdape"),
     )
     return moments.join(wide, by, "left")
+
+
+def align_predictions(actual: DataFrame, predicted: DataFrame, key: list[str] | None = None) -> DataFrame:
+    """Pair actual and predicted values of the same site and hour (inner join on the key)."""
+    key = key or ["site_code", "ts"]
+    return actual.join(predicted, key, "inner")
+
+
+def sort_rows(df: DataFrame, cols: list[str], ascending: bool | list[bool] = True) -> DataFrame:
+    """Order rows by ``cols`` with missing values last."""
+    flags = ascending if isinstance(ascending, list) else [ascending] * len(cols)
+    order = [F.col(c).asc_nulls_last() if a else F.col(c).desc_nulls_last() for c, a in zip(cols, flags)]
+    return df.orderBy(*order)

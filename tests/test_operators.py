@@ -349,3 +349,11 @@ def test_links_need_href(spark):
     pages = spark.createDataFrame([(1, html)], "page_id bigint, html string")
     got = [(r.position, r.href) for r in extract_links(pages).collect()]
     assert got == [(1, "hourly_A_2010.zip"), (2, "hourly_B_2011.zip"), (3, "hourly_A_2010.zip")]
+
+
+def test_slice_series_is_closed_at_both_ends(spark):
+    from airgrid.operators.quality import slice_series
+
+    df = spark.createDataFrame([("S", ts(d)) for d in range(1, 6)] + [("T", ts(2))], "site_code string, ts timestamp_ntz")
+    got = slice_series(df, ["S"], ts(2), ts(4)).collect()
+    assert sorted(r.ts.day for r in got) == [2, 3, 4]
