@@ -89,7 +89,7 @@ def scaled_persistence(spark: SparkSession, data_dir: str, pollutant: str = "881
 # ---------------------------------------------------------------- linear models
 
 
-def _coef_rows(by: list[str], terms: list[str], with_fit: bool):
+def _coef_rows(with_fit: bool) -> T.StructType:
     fields = [T.StructField("site_code", T.StringType()), T.StructField("term", T.StringType()),
               T.StructField("coef", T.DoubleType())]
     if with_fit:
@@ -100,7 +100,7 @@ def _coef_rows(by: list[str], terms: list[str], with_fit: bool):
 def _ols_job(rows: DataFrame, features: list[str]) -> DataFrame:
     stats = L.site_stats(rows, ["site_code"], features + ["y"])
     k = len(features) + 1
-    schema = _coef_rows(["site_code"], features, True)
+    schema = _coef_rows(True)
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         r = pdf.iloc[0]

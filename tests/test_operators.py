@@ -357,3 +357,25 @@ def test_slice_series_is_closed_at_both_ends(spark):
     df = spark.createDataFrame([("S", ts(d)) for d in range(1, 6)] + [("T", ts(2))], "site_code string, ts timestamp_ntz")
     got = slice_series(df, ["S"], ts(2), ts(4)).collect()
     assert sorted(r.ts.day for r in got) == [2, 3, 4]
+
+
+def test_trees_find_a_planted_step(spark):
+    from airgrid.operators import trees as Tr
+
+    rng = np.random.default_rng(9)
+    rows = []
+    for site in ("s1", "s2"):
+        for i in range(160):
+            x = rng.uniform(0, 1, 3)
+            y = (1.0 if x[1] > 0.5 else 0.0) + rng.normal() * 0.05
+            split = "train" if i < 120 else "holdout"
+            rows.append((site, dt.datetime(2014, 1, 1) + dt.timedelta(hours=i), split, float(y), *map(float, x)))
+    df = spark.createDataFrame(rows, "site_code string, ts timestamp_ntz, split string, y double, a double, b double, c double")
+    preds, imps = Tr.fit_per_site(df, ["a", "b", "c"], "y", lambda: Tr.random_forest(seed=1, trees=20), predict_splits=("holdout",))
+    p = preds.toPandas()
+    train_mean = df.filter("split = 'train'").groupBy("site_code").agg(F.avg("y").alias("m")).toPandas().set_index("site_code").m
+    base = (p.actual - p.site_code.map(train_mean)).abs().mean()
+    assert len(p) == 80 and (p.actual - p.predicted).abs().mean() < base / 2
+    top = imps.toPandas().sort_values("importance", ascending=False).groupby("site_code").feature.first()
+    assert set(top) == {"b"}
+    assert imps.groupBy("site_code").agg(F.sum("importance").alias("s")).filter("abs(s - 1) > 1e-9").count() == 0
