@@ -198,12 +198,24 @@ def year_counts(rows: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR)
 
 
 def year_coverage(rows: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> DataFrame:
-    """Every year ``first..last`` of every (pollutant, site_code) with rows; null when empty."""
-    counts = year_counts(rows, first, last)
-    series = rows.select("pollutant", "site_code").distinct()
-    grid = series.withColumn("year", F.explode(F.sequence(F.lit(first), F.lit(last))))
-    return grid.join(counts, ["pollutant", "site_code", "year"], "left").select(
-        "pollutant", "site_code", F.col("year").cast("int").alias("year"), F.col("rows").cast("bigint").alias("rows")
+    """Every year ``first..last`` of every (pollutant, site_code) with rows; null when empty.
+
+    Rows are counted per (pollutant, site_code, year); a second, small
+    aggregation gathers each series' counts into a map (at most one entry per
+    calendar year), from which the grid of years is expanded.  One pass over
+    the rows, no join.
+    """
+    per_year = rows.groupBy("pollutant", "site_code", F.year("ts").alias("year")).agg(F.count(F.lit(1)).alias("rows"))
+    in_range = F.col("year").between(first, last)
+    per_series = per_year.groupBy("pollutant", "site_code").agg(
+        F.map_from_entries(F.collect_list(F.when(in_range, F.struct("year", "rows")))).alias("_rows")
+    )
+    grid = per_series.withColumn("year", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    return grid.select(
+        "pollutant",
+        "site_code",
+        F.col("year").cast("int").alias("year"),
+        F.try_element_at(F.col("_rows"), F.col("year")).cast("bigint").alias("rows"),
     )
 
 
@@ -236,11 +248,50 @@ def longest_year_runs(counts: DataFrame) -> DataFrame:
     )
 
 
+def longest_run_bounds(years: F.Column) -> F.Column:
+    """(first, last) of the latest longest run of consecutive values in a sorted int array."""
+    init = F.struct(
+        F.lit(None).cast("int").alias("prev"),
+        F.lit(0).alias("cur_start"),
+        F.lit(0).alias("cur_len"),
+        F.lit(0).alias("best_start"),
+        F.lit(0).alias("best_len"),
+    )
+
+    def step(acc, x):
+        cont = acc["prev"].isNotNull() & (x == acc["prev"] + 1)
+        start = F.when(cont, acc["cur_start"]).otherwise(x)
+        length = F.when(cont, acc["cur_len"] + 1).otherwise(F.lit(1))
+        better = length >= acc["best_len"]
+        return F.struct(
+            x.alias("prev"),
+            start.alias("cur_start"),
+            length.alias("cur_len"),
+            F.when(better, start).otherwise(acc["best_start"]).alias("best_start"),
+            F.when(better, length).otherwise(acc["best_len"]).alias("best_len"),
+        )
+
+    best = F.aggregate(years, init, step)
+    return F.struct(best["best_start"].alias("first"), (best["best_start"] + best["best_len"] - 1).alias("last"))
+
+
 def keep_longest_run(rows: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> DataFrame:
-    """Rows of each (pollutant, site_code) inside its longest run of consecutive years."""
-    runs = longest_year_runs(year_coverage(rows, first, last)).select("pollutant", "site_code", "first_year", "last_year")
-    joined = rows.join(runs, ["pollutant", "site_code"], "inner")
-    return joined.filter(F.year("ts").between(F.col("first_year"), F.col("last_year"))).drop("first_year", "last_year")
+    """Rows of each (pollutant, site_code) inside its longest run of consecutive years.
+
+    One window over (pollutant, site_code), which the site partitioning of the
+    rows already satisfies, gathers the distinct years of the series (at most
+    one per calendar year in range) and folds them into the latest longest
+    run; no join and no second pass over the rows are needed.
+    """
+    y = F.year("ts")
+    w = Window.partitionBy("pollutant", "site_code")
+    years = F.array_sort(F.collect_set(F.when(y.between(first, last), y)).over(w))
+    bounds = longest_run_bounds(years)
+    return (
+        rows.withColumn("_run", bounds)
+        .filter(y.between(F.col("_run.first"), F.col("_run.last")))
+        .drop("_run")
+    )
 
 
 DATASET_COLUMNS = ["pollutant", *KEY, *WEATHER_COLUMNS, "value"]

@@ -379,3 +379,14 @@ def test_trees_find_a_planted_step(spark):
     top = imps.toPandas().sort_values("importance", ascending=False).groupby("site_code").feature.first()
     assert set(top) == {"b"}
     assert imps.groupBy("site_code").agg(F.sum("importance").alias("s")).filter("abs(s - 1) > 1e-9").count() == 0
+
+
+def test_rows_outside_the_longest_run_are_dropped(spark):
+    def kept(years):
+        rows = [("88101", "S", dt.datetime(y, 6, 1)) for y in years]
+        df = spark.createDataFrame(rows, "pollutant string, site_code string, ts timestamp_ntz")
+        return sorted(r.ts.year for r in P.keep_longest_run(df.repartition(3, "site_code")).collect())
+
+    assert kept([2010, 2011, 2012, 2014, 2015]) == [2010, 2011, 2012]
+    assert kept([2010, 2011, 2013, 2014]) == [2013, 2014]
+    assert kept([2009, 2011, 2018]) == [2011]
