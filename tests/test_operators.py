@@ -390,3 +390,12 @@ def test_rows_outside_the_longest_run_are_dropped(spark):
     assert kept([2010, 2011, 2012, 2014, 2015]) == [2010, 2011, 2012]
     assert kept([2010, 2011, 2013, 2014]) == [2013, 2014]
     assert kept([2009, 2011, 2018]) == [2011]
+
+
+def test_per_site_fits_on_no_rows(spark):
+    from airgrid.operators import trees as Tr
+
+    empty = spark.createDataFrame([], "site_code string, ts timestamp_ntz, split string, y double, a double")
+    preds, imps = Tr.fit_per_site(empty, ["a"], "y", lambda: Tr.decision_tree())
+    assert preds.count() == 0 and imps.count() == 0
+    assert preds.columns == ["site_code", "ts", "split", "actual", "predicted"]
