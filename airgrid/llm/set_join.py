@@ -40,6 +40,8 @@ from airgrid.session import ship_package
 WINDOW_WORDS = 5
 FREQUENCY_CLASSES = (2, 8, 64, 512, 4096)
 BLOCK_WINDOWS = 1 << 21
+#: So many sets' family labels, two integers each, are broadcast to their sets; more are joined by shuffling.
+MAX_BROADCAST_SETS = 2_000_000
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -103,7 +105,7 @@ def set_links(docs: DataFrame, total_windows: int) -> DataFrame:
     )
     meetings = entries.join(lists, "window").filter("set_id <> low").select("set_id", "low").distinct()
     families = connected_components(meetings).select(F.col("node").alias("set_id"), F.col("component").alias("family"))
-    return linked_in_families(candidates.select("set_id", "windows").join(families, "set_id"))
+    return linked_in_families(candidates.select("set_id", "windows").join(small_side(families, MAX_BROADCAST_SETS), "set_id"))
 
 
 def candidate_sets(docs: DataFrame, shared: CountFilter) -> DataFrame:

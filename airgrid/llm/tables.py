@@ -10,15 +10,22 @@ from pyspark.sql import functions as F
 
 from airgrid.session import ship_package, work_dir
 
+BATCH_BYTES = 16 << 20
+
 
 def per_batch(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply ``function`` to every Arrow record batch of ``df`` on the executors."""
+    """Apply ``function`` to Arrow record batches of ``df`` on the executors.
+
+    Batches of more than ``BATCH_BYTES`` are passed on in slices, which bounds the memory that
+    ``function`` takes to a multiple of that or of the longest row.
+    """
     ship_package(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield function(batch)
+            rows = max(1, batch.num_rows * BATCH_BYTES // max(BATCH_BYTES, batch.nbytes))
+            for start in range(0, batch.num_rows, rows):
+                yield function(batch.slice(start, rows))
 
     return df.mapInArrow(run, schema)
 
