@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airgrid.session import bounded_broadcast
 from airgrid.functions.vocabulary import (
     FIRST_YEAR,
     GROUP_COLUMNS,
@@ -101,12 +102,12 @@ def distinct_rules(rules: DataFrame) -> DataFrame:
 def exclude_periods(df: DataFrame, rules: DataFrame) -> DataFrame:
     """Drop rows whose (site_code, year, month) of ts is listed in ``rules``.
 
-    The rule table is hand-kept and tiny; the adaptive planner broadcasts it, so
-    the anti join keeps the site partitioning of ``df``.
+    A short rule table is broadcast, so the anti join keeps the site partitioning of
+    ``df``; a long one is joined by shuffling.
     """
     keyed = df.withColumns({"_y": F.year("ts"), "_m": F.month("ts")})
     r = distinct_rules(rules).withColumnsRenamed({"year": "_y", "month": "_m"})
-    return keyed.join(F.broadcast(r), ["site_code", "_y", "_m"], "left_anti").drop("_y", "_m")
+    return keyed.join(bounded_broadcast(r), ["site_code", "_y", "_m"], "left_anti").drop("_y", "_m")
 
 
 def pressure_ok(min_pressure: float = MIN_PRESSURE_PA) -> F.Column:
@@ -141,7 +142,7 @@ def weather_filter_audit(panel: DataFrame, rules: DataFrame, compat: bool = Fals
     joined = joined_weather(panel, compat)
     keyed = joined.withColumns({"_y": F.year("ts"), "_m": F.month("ts")})
     r = distinct_rules(rules).withColumnsRenamed({"year": "_y", "month": "_m"}).withColumn("_rule", F.lit(True))
-    flagged = keyed.join(F.broadcast(r), ["site_code", "_y", "_m"], "left")
+    flagged = keyed.join(bounded_broadcast(r), ["site_code", "_y", "_m"], "left")
     complete = F.lit(True)
     for c in WEATHER_COLUMNS:
         complete = complete & F.col(c).isNotNull()

@@ -106,7 +106,7 @@ def _ols_job(rows: DataFrame, features: list[str]) -> DataFrame:
         r = pdf.iloc[0]
         n = int(r["n"])
         mean, com = np.asarray(r["mean"]), np.asarray(r["com"]).reshape(k, k)
-        b0, w, r2 = L.ols_from_stats(n, mean, com)
+        b0, w, r2 = L.ols_from_stats(n, mean, com, constant=r["lo"][-1] == r["hi"][-1])
         terms = ["intercept", *features]
         return pd.DataFrame(
             {"site_code": r["site_code"], "term": terms, "coef": [b0, *w.tolist()], "n": n, "r2": r2}

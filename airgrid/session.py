@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate tables.
 
-    This is the folder named in ``spark.checkpoint.dir``.  Only when the setting
-    is absent, as in a local test session, a fresh temporary folder is made and
-    registered as the checkpoint folder.
+    This is the folder named in ``spark.checkpoint.dir``.  Only a session on one
+    machine may leave it out; it gets a fresh temporary folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = tempfile.mkdtemp(prefix="airgrid-")
         spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)
@@ -52,23 +53,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a large input at least one partition per core.
-
-    A table stored as a few big row groups is read by as many tasks; when that
-    is fewer than the cores available, the rows are redistributed round-robin
-    so the per-row work runs in parallel.  Inputs that already have enough
-    partitions, as on a cluster reading many files, are left untouched.
-    Column pruning still reaches the scan through the round-robin exchange,
-    and Spark sorts before a round-robin repartition, so a retried task places
-    rows exactly as before.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make ``airgrid`` importable in the Python workers of this session.
 

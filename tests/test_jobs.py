@@ -94,7 +94,7 @@ def _split_source(src: str, parts: int) -> list[str]:
     folder = tempfile.mkdtemp(prefix="airgrid-stream-src-")
     paths = []
     for i in range(parts):
-        paths.append(os.path.join(folder, f"hourly_readings_{i}.parquet"))
+        paths.append(os.path.join(folder, f"part-{i}.parquet"))
         pq.write_table(table.slice(i * size, size), paths[-1])
     return paths
 
@@ -104,9 +104,11 @@ def test_stream_restart_neither_loses_nor_double_counts(spark, sf0001):
     feed = tempfile.mkdtemp(prefix="airgrid-feed-")
     shutil.copy(os.path.join(sf0001, "site_allowlist.parquet"), os.path.join(feed, "site_allowlist.parquet"))
     work = os.path.join(tempfile.mkdtemp(prefix="airgrid-stream-"), "state")
-    shutil.copy(paths[0], feed)
+    arriving = os.path.join(feed, "hourly_readings.parquet")
+    os.mkdir(arriving)
+    shutil.copy(paths[0], arriving)
     streaming.stream_ingest_readings(spark, feed, work=work).count()
-    shutil.copy(paths[1], feed)
+    shutil.copy(paths[1], arriving)
     streaming.stream_ingest_readings(spark, feed, work=work).count()
     again = streaming.stream_ingest_readings(spark, feed, work=work)
     want = duckdb_result(reference_sql("stream_ingest_readings"), sf0001)
@@ -166,3 +168,12 @@ def test_picked_site_is_complete(spark):
         picks.append(site)
     assert picks.count("c") > picks.count("a")
     assert pick_site(ds.repartition(5), 3).collect()[0].site_code == pick_site(ds, 3).collect()[0].site_code
+
+
+def test_stream_reads_a_table_stored_as_one_file(spark, sf0001):
+    got = streaming.stream_ingest_readings(spark, sf0001)
+    assert_frames_match(got.toPandas(), duckdb_result(reference_sql("stream_ingest_readings"), sf0001))
+
+
+def test_forecast_skill_by_hour(spark, sf0001):
+    assert_same(forecasts.forecast_skill_by_hour(spark, sf0001), reference_sql("forecast_skill_by_hour"), sf0001)

@@ -12,16 +12,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from airgrid.functions import vocabulary
 from airgrid.functions.columns import convert_value, format_percent, local_timestamp, site_code
 from airgrid.operators import features as Fe
 from airgrid.operators import linear as L
 from airgrid.operators import panel as P
 from airgrid.operators import readings as R
 from airgrid.operators import splits as S
+from airgrid.operators import trees as Tr
 from airgrid.operators.metrics import pooled_score_table, score_table
 from airgrid.operators.profile import corr_pearson, corr_spearman, describe, histogram
 from airgrid.operators.quality import step_changes
 from airgrid.operators.ranks import average_rank, exact_quantiles, value_ranks
+from airgrid.plans import modelling
+from airgrid.sources import catalog
 from airgrid.sources.catalog import extract_links, parse_names, pending_files
 
 
@@ -399,3 +403,32 @@ def test_per_site_fits_on_no_rows(spark):
     preds, imps = Tr.fit_per_site(empty, ["a"], "y", lambda: Tr.decision_tree())
     assert preds.count() == 0 and imps.count() == 0
     assert preds.columns == ["site_code", "ts", "split", "actual", "predicted"]
+
+
+def test_constant_columns_in_linear_models(spark):
+    # 20.1 has no exact binary form, so its co-moments come out just above 0.
+    rows = [("s", float(i % 7), 20.1, float(i), 20.1) for i in range(40)]
+    df = spark.createDataFrame(rows, "site_code string, a double, flat double, y double, flat_y double")
+    stats = L.site_stats(df, ["site_code"], ["a", "flat", "y"]).first()
+    com = np.array(stats.com).reshape(3, 3)
+    *_, scale = L.ridge_from_stats(stats.n, np.array(stats.mean), com, np.array(stats.lo), np.array(stats.hi))
+    assert scale[1] == 0 and scale[0] > 0
+    out = modelling._ols_job(df.withColumn("y", F.col("flat_y")), ["a"]).collect()
+    assert {r.r2 for r in out} == {None}
+
+
+def test_all_stands_for_every_measurement():
+    assert set(catalog.expand_groups(["ALL"])) == {m for members in vocabulary.GROUP_TAGS.values() for m in members}
+
+
+def test_forest_forecasts_do_not_depend_on_row_order(spark):
+    rows = [("s", i, "train" if i < 150 else "holdout", float(i * 37 % 101), float(i % 24)) for i in range(200)]
+    shuffled = sorted(rows, key=lambda r: r[1] * 7919 % 200)
+    found = []
+    for r in (rows, shuffled):
+        df = spark.createDataFrame(r, "site_code string, i int, split string, y double, a double").withColumn(
+            "ts", F.expr("timestamp_ntz'2015-01-01 00:00:00' + make_dt_interval(0, i)")
+        )
+        preds, _ = Tr.fit_per_site(df, ["a"], "y", lambda: Tr.random_forest(trees=10), predict_splits=("holdout",))
+        found.append(sorted((p.ts, p.predicted) for p in preds.collect()))
+    assert found[0] == found[1] and len(found[0]) == 50
