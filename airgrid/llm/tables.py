@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airgrid.session import ship_package, work_dir
 
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 
 
 def per_batch(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
