@@ -8,7 +8,9 @@ number of sites or instruments.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airgrid.functions.columns import epoch_seconds, one_hot_columns
@@ -77,6 +79,25 @@ def prev_day_stats(df: DataFrame, col: str = "y", by: list[str] = SITE) -> DataF
     return keyed.withColumns({c: F.col(f"_prev.{c}") for c in PREV_STATS}).drop("_day", "_stats", "_prev")
 
 
+def prev_day_aggregate(
+    df: DataFrame,
+    aggregate: Callable[[Column], Column] = F.median,
+    col: str = "y",
+    name: str = "prev_value",
+    by: list[str] = SITE,
+) -> DataFrame:
+    """``aggregate`` of ``col`` over the latest earlier date with rows at the same site.
+
+    ``aggregate`` is any Spark aggregate function, built in or a grouped-aggregate Pandas
+    function.  Missing days are skipped; a site's first day gets null.
+    """
+    day = F.datediff(F.to_date("ts"), F.lit("1970-01-01").cast("date"))
+    keyed = df.withColumn("_day", day)
+    keyed = keyed.withColumn("_own", aggregate(F.col(col)).over(Window.partitionBy(*by, "_day")))
+    earlier = Window.partitionBy(*by).orderBy("_day").rangeBetween(Window.unboundedPreceding, -1)
+    return keyed.withColumn(name, F.last("_own").over(earlier)).drop("_day", "_own")
+
+
 def minmax_scale(
     df: DataFrame, col: str = "y", out: str = "y_scaled", by: list[str] = SITE, keep_range: bool = False
 ) -> DataFrame:

@@ -7,9 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from airgrid.sources.tables import read_table
 
 
-def readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw long-form hourly readings as delivered."""
-    return read_table(spark, data_dir, "hourly_readings")
+def readings(spark: SparkSession, data_dir: str, table: str = "hourly_readings") -> DataFrame:
+    """Raw long-form hourly readings as delivered; ``full_year_readings`` has the same form."""
+    return read_table(spark, data_dir, table)
+
+
+def all_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``hourly_readings`` and ``full_year_readings`` together; hours in both come twice."""
+    return readings(spark, data_dir).unionByName(readings(spark, data_dir, "full_year_readings"))
 
 
 def allowlist(spark: SparkSession, data_dir: str) -> DataFrame:

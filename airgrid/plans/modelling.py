@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,8 +18,11 @@ from airgrid.operators import linear as L
 from airgrid.operators import splits as S
 from airgrid.operators import trees as Tr
 from airgrid.operators.metrics import score_table
+from airgrid.operators.pooled import pooled_forecast
 from airgrid.plans.preparation import dataset
 from airgrid.plans.profiles import top_sites
+from airgrid.session import checkpointed, work_dir
+from airgrid.sources.experiments import read_experiment, write_experiment
 
 FEATURES = Fe.FEATURE_COLUMNS
 SPLIT_KEY = ["site_code", "ts"]
@@ -86,6 +91,13 @@ def scaled_persistence(spark: SparkSession, data_dir: str, pollutant: str = "881
     return score_table(s, ["site_code", "split"], "y_scaled", "p")
 
 
+def prev_day_aggregate(spark: SparkSession, data_dir: str, pollutant: str = "88101",
+                       aggregate: Callable[[Column], Column] = F.median, min_rows: int = MIN_COVERAGE_ROWS) -> DataFrame:
+    """The pollutant with an aggregate of the caller's choice over the site's latest earlier day, from whole site-years."""
+    rows = dataset(spark, data_dir, pollutant, min_rows, "full_year_readings").select("site_code", "ts", F.col("value").alias("y"))
+    return Fe.prev_day_aggregate(rows, aggregate).select("site_code", "ts", "y", "prev_value")
+
+
 # ---------------------------------------------------------------- linear models
 
 
@@ -184,8 +196,6 @@ def ridge_holdout_forecast(spark: SparkSession, data_dir: str, pollutant: str =
     hold = rows.filter(F.col("split") == "holdout").join(coefs, "site_code", "inner")
     pred = hold.select("site_code", "ts", F.col("y_scaled").alias("actual"), L.linear_prediction(FEATURES).alias("predicted"))
     if store is not None:
-        from airgrid.sources.experiments import write_experiment
-
         tagged = pred.withColumns({"model": F.lit("ridge"), "pollutant": F.lit(pollutant), "split": F.lit("holdout")})
         write_experiment(tagged, store, "predictions")
         write_experiment(score_table(tagged, ["model", "pollutant", "site_code", "split"]), store, "results")
@@ -254,3 +264,21 @@ def feature_importance(spark: SparkSession, data_dir: str, pollutant: str = "881
     """Impurity-based importance of each of the 55 features in each site's forest."""
     _, imps = _tree_job(spark, data_dir, pollutant, lambda: Tr.random_forest(seed), min_rows)
     return imps
+
+
+def pooled_site_forecast(spark: SparkSession, data_dir: str, pollutant: str = "88101", store: str | None = None,
+                         seed: int = 23, min_rows: int = MIN_COVERAGE_ROWS) -> DataFrame:
+    """Forecasts of one model for all sites, from whole site-years of raw readings.
+
+    The forecasts and their per-site scores are written as experiment results (model ``pooled``) to
+    ``store``, by default a new folder of this run, and the forecasts are returned from there.
+    """
+    rows = S.holdout_split(Fe.model_features(dataset(spark, data_dir, pollutant, min_rows, "full_year_readings")), "time")
+    root = store or work_dir(spark, "pooled-experiment")
+    preds = checkpointed(pooled_forecast(rows, FEATURES, "y_scaled", seed))
+    if preds.isEmpty():
+        return preds
+    tagged = preds.withColumns({"model": F.lit("pooled"), "pollutant": F.lit(pollutant)})
+    write_experiment(tagged, root, "predictions")
+    write_experiment(score_table(tagged, ["model", "pollutant", "site_code", "split"]), root, "results")
+    return read_experiment(spark, root, "predictions", "pooled", pollutant).select(preds.columns)

@@ -30,11 +30,15 @@ from airgrid.sources.tables import write_partitioned
 
 
 def ingested(
-    spark: SparkSession, data_dir: str, min_rows: int = MIN_COVERAGE_ROWS, use_allowlist: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    min_rows: int = MIN_COVERAGE_ROWS,
+    use_allowlist: bool = True,
+    table: str = "hourly_readings",
 ) -> DataFrame:
-    """Wide hourly rows per (file_group, year, site_code, ts)."""
+    """Wide hourly rows per (file_group, year, site_code, ts) of the raw readings in ``table``."""
     sites = allowlist(spark, data_dir) if use_allowlist else None
-    return R.ingest_hourly(readings(spark, data_dir), sites, min_rows)
+    return R.ingest_hourly(readings(spark, data_dir, table), sites, min_rows)
 
 
 def ingest_hourly_readings(spark: SparkSession, data_dir: str, min_rows: int = MIN_COVERAGE_ROWS) -> DataFrame:
@@ -150,10 +154,15 @@ def available_sites(spark: SparkSession, data_dir: str, min_years: int = 4, stor
 
 
 def panel(
-    spark: SparkSession, data_dir: str, min_rows: int = MIN_COVERAGE_ROWS, pollutants: list[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    min_rows: int = MIN_COVERAGE_ROWS,
+    pollutants: list[str] | None = None,
+    table: str = "hourly_readings",
 ) -> DataFrame:
     """The site-hour panel of weather and pollutant groups."""
-    return P.site_hour_panel(ingested(spark, data_dir, min_rows), pollutants if pollutants is not None else [])
+    wide = ingested(spark, data_dir, min_rows, table=table)
+    return P.site_hour_panel(wide, pollutants if pollutants is not None else [])
 
 
 def joined(spark: SparkSession, data_dir: str, min_rows: int = MIN_COVERAGE_ROWS) -> DataFrame:
@@ -317,11 +326,15 @@ def fault_days_as_rules(days: DataFrame) -> DataFrame:
 
 
 def pollutant_datasets(
-    spark: SparkSession, data_dir: str, pollutants: list[str] | None = None, min_rows: int = MIN_COVERAGE_ROWS
+    spark: SparkSession,
+    data_dir: str,
+    pollutants: list[str] | None = None,
+    min_rows: int = MIN_COVERAGE_ROWS,
+    table: str = "hourly_readings",
 ) -> DataFrame:
     """Modelling rows of the chosen pollutants (all eight by default)."""
     chosen = pollutants if pollutants is not None else POLLUTANT_GROUPS
-    pan = panel(spark, data_dir, min_rows, chosen)
+    pan = panel(spark, data_dir, min_rows, chosen, table)
     return P.build_datasets(pan, exclusion_rules(spark, data_dir), chosen)
 
 
@@ -350,10 +363,14 @@ def write_pollutant_datasets(spark: SparkSession, data_dir: str, root: str, min_
 
 
 def dataset(
-    spark: SparkSession, data_dir: str, pollutant: str = "88101", min_rows: int = MIN_COVERAGE_ROWS
+    spark: SparkSession,
+    data_dir: str,
+    pollutant: str = "88101",
+    min_rows: int = MIN_COVERAGE_ROWS,
+    table: str = "hourly_readings",
 ) -> DataFrame:
     """The modelling rows of one pollutant."""
-    return pollutant_datasets(spark, data_dir, [pollutant], min_rows).filter(F.col("pollutant") == pollutant)
+    return pollutant_datasets(spark, data_dir, [pollutant], min_rows, table).filter(F.col("pollutant") == pollutant)
 
 
 def year_coverage(spark: SparkSession, data_dir: str, min_rows: int = MIN_COVERAGE_ROWS) -> DataFrame:
