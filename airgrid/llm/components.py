@@ -21,8 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges.filter(F.col(one) != F.col(two)).select(F.greatest(one, two).alias("node"), F.least(one, two).alias("component")).distinct(),
         "edges",
     )
-    state = _fingerprint(edges)
-    while True:
+    while not _all_stars(edges):
         both = edges.union(edges.select("component", "node")).toDF("node", "peer")
         lowest = both.groupBy("node").agg(F.min("peer").alias("low"))
         large = (
@@ -40,10 +39,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .distinct()
         )
         edges = stored(small, "edges")
-        before, state = state, _fingerprint(edges)
-        if state == before:
-            return edges.union(edges.select("component", "component").distinct())
+    return edges.union(edges.select("component", "component").distinct())
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "component"))).first())
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node below another has no second edge, neither up nor down."""
+    ends = F.array(F.struct("node", F.lit(1).alias("below")), F.struct(F.col("component").alias("node"), F.lit(0).alias("below")))
+    tallied = edges.select(F.inline(ends)).groupBy("node").agg(F.max("below").alias("below"), F.count("*").alias("n"))
+    return tallied.filter("below = 1 AND n > 1").isEmpty()
