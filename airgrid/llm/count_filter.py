@@ -102,7 +102,7 @@ def count_filter(
 
     parts = per_batch(df, count, "bucket long, keys binary, counts binary")
     bits = np.zeros((found.slice_bits << bucket_bits) // 8, np.uint8)
-    for row in parts.groupBy("bucket").applyInArrow(fill, "bucket long, bits binary").toLocalIterator():
+    for row in parts.groupBy("bucket").applyInArrow(fill, "bucket long, bits binary").collect():
         part = np.frombuffer(row.bits, np.uint8)
         bits[row.bucket * len(part) : (row.bucket + 1) * len(part)] = part
     found.bits = df.sparkSession.sparkContext.broadcast(bits)
