@@ -40,7 +40,7 @@ from airgrid.session import ship_package
 WINDOW_WORDS = 5
 FREQUENCY_CLASSES = (2, 8, 64, 512, 4096)
 BLOCK_WINDOWS = 1 << 21
-#: So many sets' family labels, two integers each, are broadcast to their sets; more are joined by shuffling.
+#: So many sets' family or group labels, two integers each, are broadcast; more are joined by shuffling.
 MAX_BROADCAST_SETS = 2_000_000
 
 
@@ -54,17 +54,30 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     sets = stored(document_sets(docs), "sets")
     groups = connected_components(set_links(docs, sets.agg(F.sum("n_shingles")).first()[0] or 0))
-    labelled = sets.filter("n_shingles > 0").join(
-        groups.select(F.col("node").alias("set_id"), F.col("component").alias("group_id")), "set_id", "left"
-    ).withColumn("group_id", F.coalesce("group_id", "set_id"))
-    lowest = labelled.groupBy("group_id").agg(F.min("doc_id").alias("component_id"))
+    filled, empty = sets.filter("n_shingles > 0"), sets.filter("n_shingles = 0")
+    labels = small_side(stored(group_labels(filled, groups), "labels"), MAX_BROADCAST_SETS)
+    labelled = filled.join(labels, "set_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     return (
-        labelled.join(lowest, "group_id")
-        .select("doc_id", "n_shingles", "component_id")
-        .union(sets.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+        labelled.select("doc_id", "n_shingles", "component_id")
+        .union(empty.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
     )
 
 
+def group_labels(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """``set_id`` and ``component_id`` of all sets whose group has more than one document.
+
+    Copies are counted once for each set first, so a text with very many copies is one row from there on.
+    """
+    members = (
+        sets.groupBy("set_id")
+        .agg(F.min("doc_id").alias("lowest"), F.count("*").alias("n_docs"))
+        .join(groups.select(F.col("node").alias("set_id"), F.col("component").alias("group_id")), "set_id", "left")
+        .withColumn("group_id", F.coalesce("group_id", "set_id"))
+    )
+    lowest = members.groupBy("group_id").agg(F.min("lowest").alias("component_id"), F.sum("n_docs").alias("in_group"))
+    return members.join(lowest.filter("in_group > 1"), "group_id").select("set_id", "component_id")
+
+
 def document_sets(docs: DataFrame) -> DataFrame:
     """Per document ``doc_id``, ``n_shingles`` and ``set_id``, equal for equal sets."""
 

@@ -46,4 +46,4 @@ def small_side(df: DataFrame, max_rows: int) -> DataFrame:
 
     Only for sides with a few short columns, so that the row bound also bounds the bytes.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df
