@@ -1,7 +1,7 @@
 """Secret scan: candidate strings, and a random forest that removes false positives.
 
-Every run of key-like characters with a digit and some length is a candidate.  The forest looks at
-its length, its character transitions, how much of it a dictionary covers, the document's
+Every run of key-like characters with a digit and some length is a candidate.  One without a digit is
+a candidate if it is assigned to a name with a secret word.  The forest looks at its length, its character transitions, how much of it a dictionary covers, the document's
 path and the words beside it.  It is trained on labelled findings: the caller's, or examples made
 from the known shapes of credentials and of harmless identifiers.
 """
@@ -24,20 +24,23 @@ from pyspark.sql import functions as F
 
 from airgrid.llm.tables import per_batch, stored
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{12,}")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}")
+DIGIT = re.compile(r"[0-9]")
 #: Characters before a candidate that count as beside it.
 NEAR_CHARS = 40
 MASK = "[secret]"
 
 #: Words beside a value that speak for and against a secret.
 SECRET_WORDS = re.compile(r"passw(?:or)?d|pwd|secret|token|api.?key|access.?key|auth|bearer|credential|private", re.I)
+#: The end of a text before a value that is assigned to a name with a secret word, but not to an author.
+SECRET_NAME = re.compile(rf"(?:{SECRET_WORDS.pattern})(?!ors?\b)[\w.-]*[\"'`\])]*\s*(?:[:=]|:=|=>)\s*(?:bearer\s+|basic\s+)?[\"'`]?$", re.I)
 HARMLESS_WORDS = re.compile(r"sha\d*|md5|checksum|digest|commit|uuid|guid|isbn|order|invoice|card|phone|version|build|id\b", re.I)
 #: Paths that hold examples, fixtures and lock files.
 HARMLESS_PATHS = re.compile(r"test|example|sample|fixture|mock|docs?/|\.lock|vendor", re.I)
 
 FEATURES = (
     "length", "class_changes", "pair_likelihood", "dictionary_share", "digit_share", "upper_share", "different_share",
-    "secret_words", "assigned", "harmless_words", "harmless_path",
+    "secret_words", "assigned", "harmless_words", "harmless_path", "names_secret",
 )
 MAX_TRAINING_ROWS = 50_000
 
@@ -75,6 +78,7 @@ def features(value: str, before: str, path: str | None, ranks: bytes) -> list[fl
         float(before.rstrip(" \"'").endswith(("=", ":"))),
         float(bool(HARMLESS_WORDS.search(before))),
         float(bool(HARMLESS_PATHS.search(path or ""))),
+        float(bool(SECRET_WORDS.search(value))),
     ]
 
 
@@ -86,7 +90,9 @@ def candidates(docs: DataFrame, ranks: bytes) -> DataFrame:
         for doc_id, text, path in zip(*(column.to_pylist() for column in batch.columns)):
             for match in CANDIDATE.finditer(text or ""):
                 start, value = match.start(), match[0]
-                rows.append((doc_id, start, len(value), features(value, text[max(0, start - NEAR_CHARS) : start], path, ranks)))
+                before = text[max(0, start - NEAR_CHARS) : start]
+                if DIGIT.search(value) or SECRET_NAME.search(before):
+                    rows.append((doc_id, start, len(value), features(value, before, path, ranks)))
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.float64())]
         columns = list(zip(*rows)) or [()] * 4
         return pa.record_batch([pa.array(x, k) for x, k in zip(columns, kinds)], ["doc_id", "first_char", "n_chars", "features"])
@@ -101,19 +107,24 @@ def made_findings(seed: int = 11, n: int = 300) -> list[tuple[str, str, str, flo
     text = lambda alphabet, size: "".join(draw.choices(alphabet, k=size))
     hexes, upper, mixed = "0123456789abcdef", string.ascii_uppercase + string.digits, string.ascii_letters + string.digits
     keys = ("password=", 'token = "', "api_key: ", 'secret="', "Authorization: Bearer ", "the access key ")
+    words = "correct horse battery staple purple river window garden silver monkey coffee winter dragon summer orange planet".split()
+    names = ("user_password", "get_access_token", "your-api-key-here", "config/secret_value", "read_private_key", "PasswordFieldName", "insert-token-here")
     rows = []
     for _ in range(n):
         key = draw.choice(keys)
         rows += [
-            ("AKIA" + text(upper, 16), draw.choice(("the ", "key ", "", "with ", "aws ")), "src/a", 1.0),
+            ("AKIA" + text(upper, 16), draw.choice(("the ", "key ", "", "with ", "aws ", "AWS_KEY=")), "src/a", 1.0),
             (text(hexes, draw.choice((16, 18, 24, 32, 40, 64))), key, "src/a", 1.0),
             (text(mixed, draw.randint(16, 48)), key, "src/a", 1.0),
             ("ghp_" + text(mixed, 36), draw.choice(("use ", "", key)), "src/a", 1.0),
-            (text(string.digits, draw.randint(12, 19)), draw.choice(("the ", "order ", "card ", "", "and ")), "src/a", 0.0),
-            (text(hexes, draw.choice((32, 40, 64))), draw.choice(("sha256 ", "commit ", "md5: ", "checksum = ")), "src/a", 0.0),
-            ("-".join(text(hexes, k) for k in (8, 4, 4, 4, 12)), draw.choice(("uuid ", "id: ", "")), "src/a", 0.0),
-            (f"20{text('012', 1)}{text('0123456789', 1)}-0{text('123456789', 1)}-1{text('0123456789', 1)}-report", "the ", "src/a", 0.0),
-            (draw.choice(("section", "chapter-number", "version", "paragraph")) + "-" + text(string.digits, 5), "see ", "src/a", 0.0),
+            (text(string.ascii_letters, draw.randint(12, 40)), draw.choice(keys[:5]), "src/a", 1.0),
+            (draw.choice(("", "-", "_")).join(draw.sample(words, draw.randint(3, 5))), draw.choice(keys[:5]), "src/a", 1.0),
+            (draw.choice(names), draw.choice(keys[:5]), "src/a", 0.0),
+            (text(string.digits, draw.randint(12, 19)), draw.choice(("the ", "order ", "card ", "", "and ", "order=", "?page=")), "src/a", 0.0),
+            (text(hexes, draw.choice((32, 40, 64))), draw.choice(("sha256 ", "commit ", "md5: ", "checksum = ", "commit=")), "src/a", 0.0),
+            ("-".join(text(hexes, k) for k in (8, 4, 4, 4, 12)), draw.choice(("uuid ", "id: ", "", "id=")), "src/a", 0.0),
+            (f"20{text('012', 1)}{text('0123456789', 1)}-0{text('123456789', 1)}-1{text('0123456789', 1)}-report", draw.choice(("the ", "?name=")), "src/a", 0.0),
+            (draw.choice(("section", "chapter-number", "version", "paragraph")) + "-" + text(string.digits, 5), draw.choice(("see ", "?part=")), "src/a", 0.0),
             (text(hexes, 32), key, "tests/fixtures/example", 0.0),
         ]
     return rows
