@@ -36,9 +36,47 @@ def line_rules(docs: DataFrame) -> DataFrame:
     Null and blank texts have no words and fail.  Null hosts count as one host.
     """
     measured = stored(measure(docs), "lines")
+    return _judged(measured, _boilerplate(measured)).drop("row")
+
+
+def clean_texts(docs: DataFrame) -> DataFrame:
+    """The documents that the rules keep, with boilerplate lines cut from ``text``; all columns stay.
+
+    Rows that share an id are one document: it stays if one of its rows is kept, and it keeps a line
+    if one of its rows is the first to have it.
+    """
+    measured = stored(measure(docs), "lines")
+    boilerplate = stored(_boilerplate(measured), "found")
+    kept = _judged(measured, boilerplate).groupBy("doc_id").agg(F.max("kept").alias("_kept"))
+    cut = (
+        boilerplate.groupBy("doc_id", "host", "line")
+        .agg(F.max("is_first").alias("is_first"))
+        .filter("NOT is_first")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("host", "line")).alias("_cut"))
+    )
+    changes = kept.join(cut, "doc_id", "left").filter("NOT _kept OR _cut IS NOT NULL")
+    joined = docs.join(changes, "doc_id", "left").filter("_kept IS NULL OR _kept")
+    lines = F.expr("transform(filter(_cut, x -> x.host = coalesce(source, '')), x -> x.line)")
+    names = docs.columns
+    at = names.index("text")
+
+    def rewrite(batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts = batch.column(at).to_pylist()
+        for i, own in enumerate(batch.column(batch.num_columns - 1).to_pylist()):
+            if own and texts[i]:
+                texts[i] = _without(texts[i], own)
+        columns = [*batch.columns[:at], pa.array(texts, batch.column(at).type), *batch.columns[at + 1 : -1]]
+        return pa.record_batch(columns, names)
+
+    return per_batch(joined.select(*names, lines.alias("_lines")), rewrite, docs.schema)
+
+
+def _boilerplate(measured: DataFrame) -> DataFrame:
+    """Every row's boilerplate lines with their words, and whether the row is the first to have them."""
     texts = measured.groupBy("host", "text_key").agg(F.min("row").alias("row"))
     limits = texts.groupBy("host").agg(F.greatest(F.count("*") * MAX_HOST_SHARE, F.lit(MIN_LINE_TEXTS)).alias("limit"))
-    lines = measured.select("row", "host", "text_key", "n_words", F.inline("lines"))
+    lines = measured.select("row", "doc_id", "host", "text_key", F.inline("lines"))
     boilerplate = (
         lines.groupBy("host", "line", "text_key")
         .agg(F.min("row").alias("first_row"))
@@ -48,12 +86,14 @@ def line_rules(docs: DataFrame) -> DataFrame:
         .filter("n_texts > limit")
         .select("host", "line", "first_row")
     )
-    removed = (
-        lines.join(small_side(stored(boilerplate, "boilerplate"), 1_000_000), ["host", "line"])
-        .filter("row <> first_row")
-        .groupBy("row")
-        .agg(F.sum("words").alias("boilerplate_words"))
+    return lines.join(small_side(stored(boilerplate, "boilerplate"), 1_000_000), ["host", "line"]).select(
+        "row", "doc_id", "host", "line", "words", (F.col("row") == F.col("first_row")).alias("is_first")
     )
+
+
+def _judged(measured: DataFrame, boilerplate: DataFrame) -> DataFrame:
+    """The measures and verdict of each row."""
+    removed = boilerplate.filter("NOT is_first").groupBy("row").agg(F.sum("words").alias("boilerplate_words"))
     failed = F.expr(f"n_words < {MIN_WORDS} OR n_repeat_words > {MAX_REPEATED_SHARE} * n_words")
     return (
         measured.drop("lines", "host", "text_key")
@@ -61,7 +101,7 @@ def line_rules(docs: DataFrame) -> DataFrame:
         .withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0)))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & F.expr(f"n_words - boilerplate_words >= {MIN_SHARE_LEFT} * n_words"))
-        .select("doc_id", *(x.split()[0] for x in _MEASURES.split(", ")), "base_failed", "kept", "boilerplate_words")
+        .select("row", "doc_id", *(x.split()[0] for x in _MEASURES.split(", ")), "base_failed", "kept", "boilerplate_words")
     )
 
 
@@ -102,13 +142,26 @@ def _measure(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(columns, names)
 
 
-def _line_table(lines: list[bytes], owners: np.ndarray, n_texts: int) -> tuple[np.ndarray, pa.StructArray, np.ndarray]:
-    """The different lines of each text with their words in all, their offsets, and one key per text."""
+def _line_hashes(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each line's words, and their number."""
     words, starts = word_hashes(pa.array(lines, pa.binary()))
     n = np.diff(starts)
     place = np.arange(len(words)) - np.repeat(starts[:-1], n)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * mixed(place.astype(np.uint64) + np.uint64(1)))])
-    hashes = mixed(sums[starts[1:]] - sums[starts[:-1]])
+    return mixed(sums[starts[1:]] - sums[starts[:-1]]), n
+
+
+def _without(text: str, cut: list[int]) -> str:
+    """``text`` without the lines whose hashes are in ``cut``; blank lines stay."""
+    lines = text.split("\n")
+    hashes, n = _line_hashes([line.encode() for line in lines])
+    stays = (n == 0) | ~np.isin(hashes.view(np.int64), np.array(cut, np.int64))
+    return "\n".join(line for line, keep in zip(lines, stays.tolist()) if keep)
+
+
+def _line_table(lines: list[bytes], owners: np.ndarray, n_texts: int) -> tuple[np.ndarray, pa.StructArray, np.ndarray]:
+    """The different lines of each text with their words in all, their offsets, and one key per text."""
+    hashes, n = _line_hashes(lines)
     order = np.lexsort((hashes, owners))
     hashes, owners, n = hashes[order], owners[order], n[order]
     new = np.ones(len(lines), bool)

@@ -7,13 +7,14 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airgrid.session import ship_package, work_dir
 
 BATCH_BYTES = 4 << 20
 
 
-def per_batch(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+def per_batch(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType) -> DataFrame:
     """Apply ``function`` to Arrow record batches of ``df`` on the executors.
 
     Batches of more than ``BATCH_BYTES`` are passed on in slices, which bounds the memory that

@@ -14,13 +14,17 @@ from airgrid.llm.tables import stored
 from airgrid.sources.tables import read_table
 
 
+def with_char_counts(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars`` counted from the texts."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that the line and repetition rules reject.
+    """Leave out documents that the line and repetition rules reject, and cut boilerplate lines from the others.
 
-    An id whose rows are judged differently stays.
+    Characters are counted anew.  An id whose rows are judged differently stays.
     """
-    judged = line_rules.line_rules(docs).groupBy("doc_id").agg(F.max("kept").alias("kept"))
-    return docs.join(judged.filter("NOT kept"), "doc_id", "left_anti").select(docs.columns)
+    return with_char_counts(line_rules.clean_texts(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +42,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask secrets in the texts, and count their characters anew; every document stays."""
     ranks = bpe.Tokenizer(bpe.ranks_path()).content
-    masked = secrets.mask_secrets(docs.withColumn("path", F.col("source")), ranks)
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    return with_char_counts(secrets.mask_secrets(docs.withColumn("path", F.col("source")), ranks)).select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
