@@ -21,6 +21,8 @@ from airgrid.llm.text import mixed
 MAX_BITS = 1 << 28
 PROBES = 3
 BUCKET_ITEMS = 1 << 20
+#: At three probes an absent item is found with a chance of 1 in 200 at most.
+ENTRY_BITS = 16
 
 
 class CountFilter:
@@ -53,8 +55,11 @@ class CountFilter:
 
     def classes(self, hashes: np.ndarray) -> np.ndarray:
         """How many of the least counts each item reaches."""
-        bits, split = self.bits.value, self.split(hashes)
-        found, left = np.zeros(len(hashes), np.int8), np.arange(len(hashes))
+        return self.probe(self.bits.value, self.split(hashes))
+
+    def probe(self, bits: np.ndarray, split: np.ndarray) -> np.ndarray:
+        """The classes of items that ``split`` gave, from the filter's bits."""
+        found, left = np.zeros(len(split), np.int8), np.arange(len(split))
         for level in range(len(self.least)):
             for probe in range(PROBES):
                 at = self.places(split, level, probe)
@@ -72,6 +77,28 @@ def counted(sorted_items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return sorted_items[new], np.diff(np.append(new, len(sorted_items)))
 
 
+def bucket_bits_for(expected: int) -> int:
+    """How many leading bits of a hash name its bucket, when about ``expected`` items are counted."""
+    return min(31, max(4, (expected // BUCKET_ITEMS).bit_length()))
+
+
+def slice_classes(parts: pa.Table, least: tuple[int, ...]) -> list[np.ndarray]:
+    """The classes of the ``keys`` in each row of one bucket's parts, from a filter of the summed ``counts``.
+
+    The filter has ``ENTRY_BITS`` for every class that a key reaches, so its error does not depend on how much is counted.
+    """
+    rows = [np.frombuffer(x.as_buffer(), np.uint32) for x in parts["keys"]]
+    keys, counts = np.concatenate(rows), np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in parts["counts"]])
+    order = np.argsort(keys)
+    unique, n = counted(keys[order])
+    sums = np.add.reduceat(counts[order].astype(np.int64), np.cumsum(n) - n)
+    entries = int(np.searchsorted(np.array(least), sums, "right").sum())
+    part = CountFilter(least, 0, max(64, 1 << (ENTRY_BITS * entries - 1).bit_length()))
+    bits = part.filled(0, unique, sums)
+    found = part.probe(bits, unique.astype(np.uint64))
+    return [found[np.searchsorted(unique, row)] for row in rows]
+
+
 def count_filter(
     df: DataFrame, items: Callable[[pa.RecordBatch], np.ndarray], classes: tuple[int, ...], expected: int
 ) -> CountFilter:
@@ -80,7 +107,7 @@ def count_filter(
     ``expected``, about how many there are in all, sets the number of buckets.  The driver receives
     only the filter's slices, 32 MB at most.
     """
-    bucket_bits = min(31, max(4, (expected // BUCKET_ITEMS).bit_length()))
+    bucket_bits = bucket_bits_for(expected)
     all_bits = min(MAX_BITS, 1 << (16 * expected + 1).bit_length())
     found = CountFilter(classes, bucket_bits, max(64, all_bits >> bucket_bits))
 

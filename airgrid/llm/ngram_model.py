@@ -1,10 +1,12 @@
 """A bigram language model whose counts live in a log-frequency Bloom filter.
 
 All words and word pairs of the training texts are counted.  The filter keeps the quantised
-logarithm of every count above one and is broadcast; repeated membership probes give it back.
+logarithm of every count, and repeated membership probes give it back.  It grows with the counts, so it
+is never in one place: each bucket of hashes has its own slice, and the texts' words and pairs are
+sent to the slices in batches.  A training text is scored without its own occurrences.
 A pair's probability is its share among the pairs that begin with the same word, and what
 repeated pairs leave over goes to single words.  How much that is depends on how frequent the first
-word is, and is measured over the training texts with each pair's own occurrence left out.
+word is, and is measured over the training texts with each text's own occurrences left out.
 
 The exact word counts also give a plain add-one unigram score for comparison.  Its most
 frequent words are broadcast, up to ``MAX_FREQUENT_WORDS``; the others are joined.
@@ -17,14 +19,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airgrid.llm.count_filter import CountFilter, count_filter, counted
+from airgrid.llm.count_filter import bucket_bits_for, counted, slice_classes
 from airgrid.llm.tables import per_batch, stored
 from airgrid.llm.text import mixed, word_hashes
 
 #: The end of every text, counted as a word; it also stands before the first word.
 END = np.uint64(0x454E44)
-LEAST_COUNTS = (2, 3, *(1 << n for n in range(2, 40)))
+LEAST_COUNTS = (1, 2, 3, *(1 << n for n in range(2, 40)))
+#: The count that stands for each class; the first is that of unseen items.
+MIDDLE = np.array([0.0, 1.0, 2.0, 3.0, *(1.4 * x for x in LEAST_COUNTS[3:])])
 MAX_FREQUENT_WORDS = 1 << 20
+#: About how much text is looked up in the filter at once; sorting its words and pairs takes some forty times that.
+TEXT_BYTES = 2 << 20
 
 _PAIR = np.uint64(0x9E6C63D0876A9A35)
 
@@ -51,51 +57,97 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return per_batch(texts.select("text"), count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-class BigramModel:
-    """Probabilities from the count filter; ``repeated`` is by the class of the word before."""
+def split_items(tokens: np.ndarray, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different words and pairs as bucket (upper half) and key, in order, and the place of each word, then each pair, in them."""
+    return np.unique(np.concatenate([tokens, pairs_of(tokens)]) >> np.uint64(32 - bucket_bits), return_inverse=True)
 
-    def __init__(self, counts: CountFilter, total: int, distinct: int):
-        self.counts, self.norm = counts, total + distinct + 1
-        self.middle = np.array([0.5, 2.0, 3.0, *(1.4 * x for x in LEAST_COUNTS[2:])])
-        self.repeated = np.zeros(len(LEAST_COUNTS) + 1)
 
-    def word_classes(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The class of each token and of the one before it."""
-        words, place = np.unique(tokens, return_inverse=True)
-        own = self.counts.classes(words)[place]
-        end = self.counts.classes(np.array([END]))
-        return own, np.concatenate([end, own[:-1]])[: len(own)]
+def text_batches(docs: DataFrame, is_training: Column) -> DataFrame:
+    """The documents in batches, one row each: ``batch`` and lists of ``row``, ``doc_id``, ``trains`` and ``text``."""
 
-    def log_probabilities(self, tokens: np.ndarray) -> np.ndarray:
-        """log10 of each token's probability after the one before it."""
-        own, before = self.word_classes(tokens)
-        pairs = self.counts.classes(pairs_of(tokens))
-        single = (self.middle[own] + 1) / self.norm
-        share = np.where(pairs > 0, self.middle[pairs] / np.maximum(self.middle[before], self.middle[pairs]), 0)
-        repeated = self.repeated[before]
-        return np.log10(np.minimum(share, repeated) + (1 - repeated) * single)
+    def gather(batch: pa.RecordBatch) -> pa.RecordBatch:
+        size = max(1, batch.num_rows * TEXT_BYTES // max(TEXT_BYTES, batch.nbytes))
+        edges = [*range(0, batch.num_rows, size), batch.num_rows]
+        lists = [pa.ListArray.from_arrays(pa.array(edges, pa.int32()), column) for column in batch.columns]
+        return pa.record_batch([batch.column(0).take(pa.array(edges[:-1])), *lists], ["batch", "row", "doc_id", "trains", "text"])
 
+    trains = F.coalesce(is_training, F.lit(False)).alias("trains")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), trains, "text")
+    schema = "batch long, row array<long>, doc_id array<long>, trains array<boolean>, text array<string>"
+    return stored(per_batch(rows, gather, schema), "texts")
 
-def fit(texts: DataFrame, total: int, distinct: int) -> BigramModel:
-    """Count words and pairs of all texts, and measure how often pairs of each class repeat."""
 
-    def items(batch: pa.RecordBatch) -> np.ndarray:
-        tokens = tokens_of(batch.column(0))[0]
-        return np.concatenate([tokens, pairs_of(tokens)])
+def item_classes(batches: DataFrame, bucket_bits: int) -> DataFrame:
+    """``batch`` and ``found``: the count classes of its different words and pairs, by bucket."""
 
-    model = BigramModel(count_filter(texts.select("text"), items, LEAST_COUNTS, 2 * total), total, distinct)
+    def count(table: pa.RecordBatch) -> pa.RecordBatch:
+        rows = []
+        for batch, trains, texts in zip(table["batch"].to_pylist(), table["trains"], table["text"]):
+            tokens, edges = tokens_of(texts.values)
+            items, places = split_items(tokens, bucket_bits)
+            weights = np.repeat(trains.values.to_numpy(zero_copy_only=False), np.diff(edges))
+            counts = np.bincount(places, np.concatenate([weights, weights]), len(items)).astype(np.uint32)
+            buckets, first = np.unique(items >> np.uint64(32), return_index=True)
+            keys = items.astype(np.uint32)
+            for bucket, start, end in zip(buckets.tolist(), first.tolist(), [*first[1:].tolist(), len(items)]):
+                rows.append((batch, bucket, keys[start:end].tobytes(), counts[start:end].tobytes()))
+        kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+        columns = list(zip(*rows)) or [()] * 4
+        return pa.record_batch([pa.array(x, k) for x, k in zip(columns, kinds)], ["batch", "bucket", "keys", "counts"])
+
+    def probe(parts: pa.Table) -> pa.Table:
+        found = pa.array([x.tobytes() for x in slice_classes(parts, LEAST_COUNTS)], pa.binary())
+        return pa.table({"batch": parts["batch"], "bucket": parts["bucket"], "classes": found})
+
+    parts = per_batch(batches.select("batch", "trains", "text"), count, "batch long, bucket long, keys binary, counts binary")
+    found = parts.groupBy("bucket").applyInArrow(probe, "batch long, bucket long, classes binary")
+    return found.groupBy("batch").agg(F.array_sort(F.collect_list(F.struct("bucket", "classes"))).alias("found"))
+
+
+def left_counts(tokens: np.ndarray, edges: np.ndarray, trains: np.ndarray, classes: np.ndarray, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The count of each word and each pair in the training texts other than its own."""
+    items, places = split_items(tokens, bucket_bits)
+    owner = np.tile(np.repeat(np.arange(len(trains)), np.diff(edges)), 2)
+    _, same, own = np.unique(owner * len(items) + places, return_inverse=True, return_counts=True)
+    left = np.maximum(0, MIDDLE[classes][places] - own[same] * trains[owner]).astype(np.float32)
+    return left[: len(tokens)], left[len(tokens) :]
+
+
+def counts_before(words: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The count of the word before each word, and its class; a text's end stands before its first word."""
+    before = np.concatenate([words[:1], words[:-1]])
+    before[edges[:-1]] = words[edges[1:] - 1]
+    return before, np.searchsorted(np.array(LEAST_COUNTS), before, "right")
+
+
+def _lists(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Counts of words and of pairs, and the texts' offsets in them."""
+    words, pairs = (batch[name].flatten().to_numpy() for name in ("words", "pairs"))
+    return words, pairs, np.concatenate([[0], np.cumsum(batch["n_tokens"].to_numpy())])
+
+
+def repeated_shares(counts: DataFrame) -> np.ndarray:
+    """By the class of the word before: how many pairs of training texts other training texts have too."""
+    size = len(MIDDLE)
 
     def repeat(batch: pa.RecordBatch) -> pa.RecordBatch:
-        tokens = tokens_of(batch.column(0))[0]
-        before = model.word_classes(tokens)[1]
-        again = model.counts.classes(pairs_of(tokens)) >= 2  # at least two more besides this one
-        size = len(LEAST_COUNTS) + 1
-        columns = [np.arange(size), np.bincount(before, minlength=size), np.bincount(before, again, size).astype(np.int64)]
+        words, pairs, edges = _lists(batch)
+        before = counts_before(words, edges)[1]
+        columns = [np.arange(size), np.bincount(before, minlength=size), np.bincount(before, pairs > 0, size).astype(np.int64)]
         return pa.record_batch([pa.array(x) for x in columns], ["class", "n", "again"])
 
-    for row in per_batch(texts.select("text"), repeat, "class long, n long, again long").groupBy("class").agg(F.sum("n"), F.sum("again")).collect():
-        model.repeated[row[0]] = min(0.95, row[2] / (row[1] + 1))
-    return model
+    found = per_batch(counts.filter("trains").select("n_tokens", "words", "pairs"), repeat, "class long, n long, again long")
+    shares = np.zeros(size)
+    for row in found.groupBy("class").agg(F.sum("n"), F.sum("again")).collect():
+        shares[row[0]] = min(0.95, row[2] / (row[1] + 1))
+    return shares
+
+
+def log_probabilities(words: np.ndarray, pairs: np.ndarray, edges: np.ndarray, repeated: np.ndarray, norm: int) -> np.ndarray:
+    """log10 of each word's probability after the one before it."""
+    before, kind = counts_before(words, edges)
+    share = pairs / np.maximum(1, np.maximum(before, pairs))
+    return np.log10(np.minimum(share, repeated[kind]) + (1 - repeated[kind]) * (words.astype(float) + 1) / norm)
 
 
 def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
@@ -109,40 +161,57 @@ def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
     training = docs.filter(is_training)
     vocabulary = stored(word_counts(training), "vocabulary")
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = fit(training, total, distinct)
+    norm, bucket_bits = total + distinct + 1, bucket_bits_for(2 * total)
     least = frequent_from(vocabulary)
     frequent = vocabulary.filter(F.col("n") >= least).toArrow()
     order = np.argsort(frequent["word"].to_numpy())
     known = docs.sparkSession.sparkContext.broadcast(tuple(frequent[x].to_numpy()[order] for x in ("word", "n")))
 
-    def score(batch: pa.RecordBatch) -> pa.RecordBatch:
-        tokens, edges = tokens_of(batch.column(2))
+    def measure(table: pa.RecordBatch) -> pa.RecordBatch:
+        parts = [measured(*(table[name][i] for name in ("row", "doc_id", "trains", "text", "found"))) for i in range(table.num_rows)]
+        return pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
+
+    def measured(rows, doc_ids, trains, texts, found) -> pa.RecordBatch:
+        tokens, edges = tokens_of(texts.values)
         words, n = known.value
         unique, place = np.unique(tokens.view(np.int64), return_inverse=True)
         at = np.minimum(np.searchsorted(words, unique), max(0, len(words) - 1))
         counts = np.where(words[at] == unique, n[at], 0)[place] if len(words) else np.zeros(len(tokens), np.int64)
         rare = counts == 0
-        sums = [np.add.reduceat(x, edges[:-1]) for x in (~rare * 1, np.log10(counts + 1.0), model.log_probabilities(tokens))]
+        sums = [np.add.reduceat(x, edges[:-1]) for x in (~rare * 1, np.log10(counts + 1.0))]
         offsets = np.concatenate([[0], np.cumsum(rare)])[edges].astype(np.int32)
         others = pa.ListArray.from_arrays(pa.array(offsets), pa.array(tokens[rare].view(np.int64)))
-        columns = [*batch.columns[:2], pa.array(np.diff(edges)), *map(pa.array, sums), others]
-        return pa.record_batch(columns, ["row", "doc_id", "n_tokens", "n_known", "base", "score", "others"])
+        classes = np.frombuffer(b"".join(x["classes"] for x in found.as_py()), np.int8)
+        left = left_counts(tokens, edges, trains.values.to_numpy(zero_copy_only=False), classes, bucket_bits)
+        lists = [pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(x)) for x in left]
+        columns = [rows.values, doc_ids.values, trains.values, pa.array(np.diff(edges)), *map(pa.array, sums), others, *lists]
+        return pa.record_batch(columns, ["row", "doc_id", "trains", "n_tokens", "n_known", "base", "others", "words", "pairs"])
+
+    schema = "row long, doc_id long, trains boolean, n_tokens long, n_known long, base double, others array<long>, words array<float>, pairs array<float>"
+    batches = text_batches(docs, is_training)
+    joined = batches.join(item_classes(batches, bucket_bits), "batch").select("row", "doc_id", "trains", "text", "found")
+    scored = stored(per_batch(joined, measure, schema), "scored")
+    repeated = repeated_shares(scored)
+
+    def score(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words, pairs, edges = _lists(batch)
+        sums = np.add.reduceat(log_probabilities(words, pairs, edges, repeated, norm), edges[:-1])
+        return pa.record_batch([*batch.columns[:5], pa.array(sums)], ["row", "doc_id", "n_tokens", "n_known", "base", "score"])
 
-    schema = "row long, doc_id long, n_tokens long, n_known long, base double, score double, others array<long>"
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    scored = stored(per_batch(rows, score, schema), "scored")
+    names = ("row", "doc_id", "n_tokens", "n_known", "base")
+    scores = per_batch(scored.select(*names, "words", "pairs"), score, "row long, doc_id long, n_tokens long, n_known long, base double, score double")
     rare = (
         scored.select("row", F.explode("others").alias("word"))
         .join(vocabulary.filter(F.col("n") < least), "word")
         .groupBy("row")
         .agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1.0)).alias("more_base"))
     )
-    return scored.drop("others").join(rare, "row", "left").select(
+    return scores.join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
+        (F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(norm))).alias("base_score"),
         "score",
     )
 
