@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airgrid.llm.count_filter import bucket_bits_for, counted, slice_classes
-from airgrid.llm.tables import per_batch, stored
+from airgrid.llm.tables import frequent_from, per_batch, stored
 from airgrid.llm.text import mixed, word_hashes
 
 #: The end of every text, counted as a word; it also stands before the first word.
@@ -162,7 +162,7 @@ def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
     vocabulary = stored(word_counts(training), "vocabulary")
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     norm, bucket_bits = total + distinct + 1, bucket_bits_for(2 * total)
-    least = frequent_from(vocabulary)
+    least = frequent_from(vocabulary, MAX_FREQUENT_WORDS)
     frequent = vocabulary.filter(F.col("n") >= least).toArrow()
     order = np.argsort(frequent["word"].to_numpy())
     known = docs.sparkSession.sparkContext.broadcast(tuple(frequent[x].to_numpy()[order] for x in ("word", "n")))
@@ -214,13 +214,3 @@ def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
         (F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(norm))).alias("base_score"),
         "score",
     )
-
-
-def frequent_from(vocabulary: DataFrame) -> int:
-    """The smallest power of two that at most ``MAX_FREQUENT_WORDS`` words reach."""
-    sizes = dict(vocabulary.groupBy(F.floor(F.log2("n")).cast("int")).count().collect())
-    least, words = max(sizes, default=0) + 1, 0
-    while least > 0 and words + sizes.get(least - 1, 0) <= MAX_FREQUENT_WORDS:
-        least -= 1
-        words += sizes.get(least, 0)
-    return 1 << least

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airgrid.llm import bpe, decontamination, licenses, line_rules, ngram_model, quality_model, secrets, set_join, token_counts, urls
+from airgrid.llm import alignment, bpe, decontamination, licenses, line_rules, ngram_model, quality_model, secrets, set_join, token_counts, toxicity, urls
 from airgrid.sources.tables import read_table
 
 
@@ -79,3 +79,18 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL."""
     return urls.judge_urls(read_table(spark, data_dir, "pages"))
+
+
+def classify_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the documents' toxicity, learnt from three quarters of the labels."""
+    held_out = id_remainder(4) == 2
+    labels = read_table(spark, data_dir, "labels").filter(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    return toxicity.score_toxicity(read_table(spark, data_dir, "documents"), labels).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How byte-level and piece tokens meet in every document."""
+    sides = alignment.ByteTokens(bpe.ranks_path()), alignment.PieceTokens(alignment.pieces_path())
+    return alignment.align_tokenizers(read_table(spark, data_dir, "documents"), *sides)

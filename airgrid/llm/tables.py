@@ -48,3 +48,13 @@ def small_side(df: DataFrame, max_rows: int) -> DataFrame:
     Only for sides with a few short columns, so that the row bound also bounds the bytes.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def frequent_from(counts: DataFrame, max_rows: int) -> int:
+    """The smallest power of two that ``n`` reaches in at most ``max_rows`` rows of ``counts``."""
+    sizes = dict(counts.groupBy(F.floor(F.log2("n")).cast("int")).count().collect())
+    least, rows = max(sizes, default=0) + 1, 0
+    while least > 0 and rows + sizes.get(least - 1, 0) <= max_rows:
+        least -= 1
+        rows += sizes.get(least, 0)
+    return 1 << least
