@@ -141,7 +141,10 @@ def fit(labelled: DataFrame) -> ToxicityModel:
         yield pa.record_batch([pa.array([x.tobytes()], pa.binary()) for x in parts], ["vectors", "weights", "bias"])
 
     rows = labelled.select("doc_id", "text", "label").repartition(1).sortWithinPartitions("doc_id", "label", F.xxhash64("text"))
-    vectors, weights, bias = rows.mapInArrow(run, "vectors binary, weights binary, bias binary").first()
+    trained = rows.mapInArrow(run, "vectors binary, weights binary, bias binary").first()
+    if trained is None:
+        return train([], np.zeros(0, np.int64))
+    vectors, weights, bias = trained
     return ToxicityModel(np.frombuffer(vectors, np.float32).reshape(-1, DIMENSIONS), np.frombuffer(weights).reshape(-1, 2), np.frombuffer(bias))
 
 
