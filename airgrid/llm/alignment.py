@@ -28,6 +28,8 @@ from airgrid.llm.tables import frequent_from, per_batch, stored
 
 PIECES_FILE = "piece_bpe_32k.model"
 MAX_SHARED_PAIRS = 1 << 20
+#: How much text is aligned at once; its tokens take a few hundred times that.
+TEXT_BYTES = 1 << 20
 
 
 def pieces_path(folder: str | None = None) -> str:
@@ -45,7 +47,7 @@ class ByteTokens:
         """Ids of each text with a space before it."""
         return [self.tokenizer.encode(" " + text) for text in texts]
 
-    def tokens(self) -> list[bytes]:
+    def tokens(self) -> np.ndarray:
         """The bytes of each id."""
         return _byte_tokens(self.tokenizer.content)
 
@@ -61,15 +63,15 @@ class PieceTokens:
         """Ids of each text."""
         return _processor(self.content).encode(texts, num_threads=1)
 
-    def tokens(self) -> list[bytes]:
+    def tokens(self) -> np.ndarray:
         """The bytes of each id."""
         return _piece_tokens(self.content)
 
 
 @cache
-def _byte_tokens(content: bytes) -> list[bytes]:
+def _byte_tokens(content: bytes) -> np.ndarray:
     ranks = {int(rank): base64.b64decode(token) for token, rank in (line.split() for line in content.splitlines() if line)}
-    return [ranks.get(i, b"") for i in range(max(ranks) + 1)]
+    return np.array([ranks.get(i, b"") for i in range(max(ranks) + 1)], object)
 
 
 @cache
@@ -78,16 +80,16 @@ def _processor(content: bytes) -> sentencepiece.SentencePieceProcessor:
 
 
 @cache
-def _piece_tokens(content: bytes) -> list[bytes]:
+def _piece_tokens(content: bytes) -> np.ndarray:
     model = _processor(content)
     pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
-    return [bytes([int(x[3:5], 16)]) if model.is_byte(i) else x.replace("▁", " ").encode() for i, x in enumerate(pieces)]
+    return np.array([bytes([int(x[3:5], 16)]) if model.is_byte(i) else x.replace("▁", " ").encode() for i, x in enumerate(pieces)], object)
 
 
 @cache
-def _decimals(size: int) -> list[str]:
+def _decimals(size: int) -> np.ndarray:
     """Each id with the sign after it: more ids of its side, the other side, or the next group."""
-    return [f"{i}{sign}" for i in range(size) for sign in ",|;"]
+    return np.array([f"{i}{sign}" for i in range(size) for sign in ",|;"], object)
 
 
 class Alignment:
@@ -97,51 +99,46 @@ class Alignment:
     """
 
     def __init__(self, texts: list[str | None], sides: tuple):
-        self.n_texts = len(texts)
-        full = [i for i, text in enumerate(texts) if text]
-        encoded = [side.encode([texts[i] for i in full]) if full else [] for side in sides]
+        encoded = [side.encode([text or "" for text in texts]) for side in sides]
+        whole = [b" " + text.encode() if text else None for text in texts]
+        counts = [np.fromiter(map(len, x), np.int64, len(x)) for x in encoded]
+        ids = [np.fromiter(chain.from_iterable(x), np.int64, n.sum()) for x, n in zip(encoded, counts)]
+        del encoded
         tokens = [side.tokens() for side in sides]
-        lists: list[list] = [[[]] * len(texts) for _ in sides]
-        for place, *ids in zip(full, *encoded):
-            whole = b" " + texts[place].encode()
-            if all(b"".join(map(known.__getitem__, x)) == whole for known, x in zip(tokens, ids)):
-                for target, x in zip(lists, ids):
-                    target[place] = x
-        self.counts = [np.fromiter(map(len, x), np.int64, len(x)) for x in lists]
-        self.ids = [np.fromiter(chain.from_iterable(x), np.int64, n.sum()) for x, n in zip(lists, self.counts)]
+        sound = np.ones(len(texts), bool)
+        for known, x, n in zip(tokens, ids, counts):
+            parts, edges = known[x].tolist(), [0, *np.cumsum(n).tolist()]
+            sound &= np.fromiter((b"".join(parts[a:b]) == t for a, b, t in zip(edges, edges[1:], whole)), bool, len(texts))
+        self.ids = [x[np.repeat(sound, n)] for x, n in zip(ids, counts)]
+        self.counts = [n * sound for n in counts]
+        self.texts = [np.repeat(np.arange(len(texts)), n) for n in self.counts]
         lengths = [np.fromiter(map(len, known), np.int64, len(known))[x] for known, x in zip(tokens, self.ids)]
         # Byte offsets run on from text to text; both sides have the same bytes.
-        self.ends = [np.cumsum(x) for x in lengths]
-        self.starts = [ends - x for ends, x in zip(self.ends, lengths)]
-        self.texts = [np.repeat(np.arange(len(texts)), n) for n in self.counts]
-        self.cuts = np.intersect1d(*self.ends, assume_unique=True)
+        ends = [np.cumsum(x) for x in lengths]
+        self.starts = [end - x for end, x in zip(ends, lengths)]
         self.sizes = [len(x) for x in tokens]
-
-    def links(self) -> pd.DataFrame:
-        """``text``, ``left`` and ``right`` id of every pair of overlapping tokens."""
-        left, right = (
-            pd.DataFrame({"start": s, "text": t, name: i, f"{name}_start": s})
-            for name, s, t, i in zip(("left", "right"), self.starts, self.texts, self.ids)
-        )
-        from_left = pd.merge_asof(left, right, on="start", by="text")
-        from_right = pd.merge_asof(right, left, on="start", by="text")
+        at = np.searchsorted(ends[1], ends[0])
+        left = ends[1][at] == ends[0]
+        right = np.zeros(len(ends[1]), bool)
+        right[at[left]] = True
+        #: Whether each token ends a group.
+        self.closes = (left, right)
+
+    def links(self) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the left and the right token of every overlapping pair."""
+        left, right = (pd.DataFrame({"start": s, "text": t, "place": np.arange(len(s))}) for s, t in zip(self.starts, self.texts))
+        covering = [pd.merge_asof(x[["start", "text"]], y, on="start", by="text")["place"].to_numpy(np.int64) for x, y in ((left, right), (right, left))]
         # Tokens that start together were found from the left already.
-        from_right = from_right[from_right["left_start"] != from_right["start"]]
-        return pd.concat([from_left[["text", "left", "right"]], from_right[["text", "left", "right"]]])
-
-    def n_groups(self) -> np.ndarray:
-        """How many groups each text has."""
-        owner = self.texts[0][np.searchsorted(self.ends[0], self.cuts)]
-        return np.bincount(owner, minlength=self.n_texts)
+        new = np.flatnonzero(self.starts[0][covering[1]] != self.starts[1])
+        return np.concatenate([left["place"], covering[1][new]]), np.concatenate([covering[0], new])
 
     def groups(self) -> list[str]:
         """The groups of each text: ids by comma, both sides parted by a bar, groups by semicolon."""
-        part = np.concatenate([2 * np.searchsorted(self.cuts, ends) + side for side, ends in enumerate(self.ends)])
+        part = np.concatenate([2 * (np.cumsum(closes) - closes) + side for side, closes in enumerate(self.closes)])
         order = np.argsort(part, kind="stable")
-        part, ids = part[order], np.concatenate(self.ids)[order]
-        last = np.append(part[1:] != part[:-1], True)[: len(part)]
-        signs = np.where(last, 1 + part % 2, 0)
-        words = list(map(_decimals(max(self.sizes)).__getitem__, (3 * ids + signs).tolist()))
+        # Only the last token of its side ends a group.
+        signs = np.concatenate([closes * (1 + side) for side, closes in enumerate(self.closes)])
+        words = _decimals(max(self.sizes))[(3 * np.concatenate(self.ids) + signs)[order]].tolist()
         edges = np.concatenate([[0], np.cumsum(sum(self.counts))]).tolist()
         return ["".join(words[a:b])[:-1] for a, b in zip(edges, edges[1:])]
 
@@ -152,7 +149,7 @@ def token_groups(docs: DataFrame, sides: tuple) -> DataFrame:
     def align(batch: pa.RecordBatch) -> pa.RecordBatch:
         return pa.record_batch([batch.column(0), pa.array(Alignment(batch.column(1).to_pylist(), sides).groups(), pa.string())], ["doc_id", "groups"])
 
-    return per_batch(docs.select(F.col("doc_id").cast("long"), "text"), align, "doc_id long, groups string")
+    return per_batch(docs.select(F.col("doc_id").cast("long"), "text"), align, "doc_id long, groups string", TEXT_BYTES)
 
 
 def linked_pairs(docs: DataFrame, sides: tuple) -> DataFrame:
@@ -163,20 +160,19 @@ def linked_pairs(docs: DataFrame, sides: tuple) -> DataFrame:
 
     def align(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = Alignment(batch.column(2).to_pylist(), sides)
-        links = found.links()
-        space = found.sizes[0] * found.sizes[1]
-        keys = (links["text"] * space + links["left"] * found.sizes[1] + links["right"]).to_numpy(np.int64)
-        keys, times = np.unique(keys, return_counts=True)
+        left, right = found.links()
+        texts, space = found.texts[0][left], found.sizes[0] * found.sizes[1]
+        keys, times = np.unique(texts * space + found.ids[0][left] * found.sizes[1] + found.ids[1][right], return_counts=True)
         offsets = pa.array(np.searchsorted(keys, np.arange(batch.num_rows + 1) * space).astype(np.int32))
         lists = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (keys % space, times.astype(np.int32))]
         digests = [hashlib.sha256(x.encode()).hexdigest() if x else "" for x in found.groups()]
-        counts = [*found.counts, found.n_groups(), np.bincount(links["text"], minlength=batch.num_rows)]
+        counts = [*found.counts, *(np.bincount(x, minlength=batch.num_rows) for x in (found.texts[0][found.closes[0]], texts))]
         columns = [*batch.columns[:2], *map(pa.array, counts), pa.array(digests, pa.string()), *lists]
         return pa.record_batch(columns, ["row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"])
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
     schema = "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>, times array<int>"
-    return per_batch(rows, align, schema)
+    return per_batch(rows, align, schema, TEXT_BYTES)
 
 
 def pair_counts(linked: DataFrame, right_size: int) -> DataFrame:

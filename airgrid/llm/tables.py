@@ -14,17 +14,17 @@ from airgrid.session import ship_package, work_dir
 BATCH_BYTES = 4 << 20
 
 
-def per_batch(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType) -> DataFrame:
+def per_batch(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType, max_bytes: int = BATCH_BYTES) -> DataFrame:
     """Apply ``function`` to Arrow record batches of ``df`` on the executors.
 
-    Batches of more than ``BATCH_BYTES`` are passed on in slices, which bounds the memory that
+    Batches of more than ``max_bytes`` are passed on in slices, which bounds the memory that
     ``function`` takes to a multiple of that or of the longest row.
     """
     ship_package(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = max(1, batch.num_rows * BATCH_BYTES // max(BATCH_BYTES, batch.nbytes))
+            rows = max(1, batch.num_rows * max_bytes // max(max_bytes, batch.nbytes))
             for start in range(0, batch.num_rows, rows):
                 yield function(batch.slice(start, rows))
 
