@@ -32,11 +32,14 @@ def sigma_clip(df: DataFrame, col: str = "value", sigma: float = 10.0, by: list[
     one group; its mean and sd come from a scalar subquery, not a window, so
     the rows are never gathered into one partition.
     """
+    # A mean of equal values may round to just above them, so constant groups are told by their range.
+    limit = F.avg(col) + F.lit(sigma) * F.stddev_samp(col)
     if by:
         w = _w(by)
+        varies = F.max(col).over(w) > F.min(col).over(w)
         limit = F.avg(col).over(w) + F.lit(sigma) * F.stddev_samp(col).over(w)
-        return df.withColumn("_limit", limit).filter(F.col(col) < F.col("_limit")).drop("_limit")
-    bound = df.agg((F.avg(col) + F.lit(sigma) * F.stddev_samp(col)).alias("limit")).scalar()
+        return df.withColumn("_limit", F.when(varies, limit)).filter(F.col(col) < F.col("_limit")).drop("_limit")
+    bound = df.agg(F.when(F.max(col) > F.min(col), limit).alias("limit")).scalar()
     return df.filter(F.col(col) < bound)
 
 

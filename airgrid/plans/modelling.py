@@ -228,42 +228,35 @@ def bayesian_regression(spark: SparkSession, data_dir: str, pollutant: str = "88
 # ---------------------------------------------------------------- trees
 
 
-def _tree_job(spark, data_dir, pollutant, make, min_rows, threads: int = 4):
-    rows = _fit_rows(spark, data_dir, pollutant, min_rows)
-    return Tr.fit_per_site(rows, FEATURES, "y_scaled", make, threads=threads)
-
-
 def random_forest_forecast(spark: SparkSession, data_dir: str, pollutant: str = "88101", seed: int = 23,
                            min_rows: int = MIN_COVERAGE_ROWS) -> DataFrame:
     """Per-site random forest forecast of the scaled pollutant on validation and holdout rows."""
-    preds, _ = _tree_job(spark, data_dir, pollutant, lambda: Tr.random_forest(seed), min_rows)
-    return preds
+    return Tr.fit_and_forecast(_fit_rows(spark, data_dir, pollutant, min_rows), FEATURES, "y_scaled", Tr.random_forest(), seed)
 
 
 def gradient_boosting_forecast(spark: SparkSession, data_dir: str, pollutant: str = "88101", seed: int = 23,
                                min_rows: int = MIN_COVERAGE_ROWS) -> DataFrame:
     """Per-site gradient-boosted trees forecast of the scaled pollutant on validation and holdout rows."""
-    preds, _ = _tree_job(spark, data_dir, pollutant, lambda: Tr.gradient_boosting(seed), min_rows)
-    return preds
+    return Tr.fit_and_forecast(_fit_rows(spark, data_dir, pollutant, min_rows), FEATURES, "y_scaled", Tr.gradient_boosting(), seed)
 
 
 def decision_tree_forecast(spark: SparkSession, data_dir: str, pollutant: str = "88101", seed: int = 23,
                            min_rows: int = MIN_COVERAGE_ROWS) -> DataFrame:
-    """Per-site regression tree grown as deep as MLlib allows, scored on the holdout.
+    """Per-site regression tree grown to pure leaves on the first 90% of rows, scored on the holdout.
 
     One row per site with the holdout scores of the tree's forecasts.
     """
     rows = _fit_rows(spark, data_dir, pollutant, min_rows)
-    rows = rows.withColumn("split", F.when(F.col("split") == "holdout", "holdout").otherwise("train"))
-    preds, _ = Tr.fit_per_site(rows, FEATURES, "y_scaled", lambda: Tr.decision_tree(seed), predict_splits=("holdout",))
-    return score_table(preds, ["site_code", "split"])
+    found = Tr.fit_and_forecast(rows, FEATURES, "y_scaled", Tr.decision_tree(), seed, ("train", "validation"))
+    return score_table(found, ["site_code", "split"])
 
 
 def feature_importance(spark: SparkSession, data_dir: str, pollutant: str = "88101", seed: int = 23,
                        min_rows: int = MIN_COVERAGE_ROWS) -> DataFrame:
-    """Impurity-based importance of each of the 55 features in each site's forest."""
-    _, imps = _tree_job(spark, data_dir, pollutant, lambda: Tr.random_forest(seed), min_rows)
-    return imps
+    """Importance of each of the 55 features in each site's forest."""
+    rows = _fit_rows(spark, data_dir, pollutant, min_rows).filter("split = 'train'")
+    trees = checkpointed(Tr.fit_trees(rows, FEATURES, "y_scaled", {"random_forest": Tr.random_forest()}, seed))
+    return Tr.tree_importances(trees, FEATURES).select("site_code", "feature", "importance")
 
 
 def pooled_site_forecast(spark: SparkSession, data_dir: str, pollutant: str = "88101", store: str | None = None,

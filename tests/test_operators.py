@@ -364,8 +364,6 @@ def test_slice_series_is_closed_at_both_ends(spark):
 
 
 def test_trees_find_a_planted_step(spark):
-    from airgrid.operators import trees as Tr
-
     rng = np.random.default_rng(9)
     rows = []
     for site in ("s1", "s2"):
@@ -375,8 +373,8 @@ def test_trees_find_a_planted_step(spark):
             split = "train" if i < 120 else "holdout"
             rows.append((site, dt.datetime(2014, 1, 1) + dt.timedelta(hours=i), split, float(y), *map(float, x)))
     df = spark.createDataFrame(rows, "site_code string, ts timestamp_ntz, split string, y double, a double, b double, c double")
-    preds, imps = Tr.fit_per_site(df, ["a", "b", "c"], "y", lambda: Tr.random_forest(seed=1, trees=20), predict_splits=("holdout",))
-    p = preds.toPandas()
+    p = Tr.fit_and_forecast(df, ["a", "b", "c"], "y", Tr.random_forest(trees=20)).toPandas()
+    imps = Tr.tree_importances(Tr.fit_trees(df, ["a", "b", "c"], "y", {"forest": Tr.random_forest(trees=20)}), ["a", "b", "c"])
     train_mean = df.filter("split = 'train'").groupBy("site_code").agg(F.avg("y").alias("m")).toPandas().set_index("site_code").m
     base = (p.actual - p.site_code.map(train_mean)).abs().mean()
     assert len(p) == 80 and (p.actual - p.predicted).abs().mean() < base / 2
@@ -397,11 +395,9 @@ def test_rows_outside_the_longest_run_are_dropped(spark):
 
 
 def test_per_site_fits_on_no_rows(spark):
-    from airgrid.operators import trees as Tr
-
     empty = spark.createDataFrame([], "site_code string, ts timestamp_ntz, split string, y double, a double")
-    preds, imps = Tr.fit_per_site(empty, ["a"], "y", lambda: Tr.decision_tree())
-    assert preds.count() == 0 and imps.count() == 0
+    preds = Tr.fit_and_forecast(empty, ["a"], "y", Tr.decision_tree())
+    assert preds.count() == 0
     assert preds.columns == ["site_code", "ts", "split", "actual", "predicted"]
 
 
@@ -429,6 +425,6 @@ def test_forest_forecasts_do_not_depend_on_row_order(spark):
         df = spark.createDataFrame(r, "site_code string, i int, split string, y double, a double").withColumn(
             "ts", F.expr("timestamp_ntz'2015-01-01 00:00:00' + make_dt_interval(0, i)")
         )
-        preds, _ = Tr.fit_per_site(df, ["a"], "y", lambda: Tr.random_forest(trees=10), predict_splits=("holdout",))
+        preds = Tr.fit_and_forecast(df, ["a"], "y", Tr.random_forest(trees=10))
         found.append(sorted((p.ts, p.predicted) for p in preds.collect()))
     assert found[0] == found[1] and len(found[0]) == 50
