@@ -2,18 +2,22 @@
 
 The items of all rows are counted exactly, in buckets of their hashes, and each bucket fills
 its own slice of the filter.  An item is put in once for each class whose least count it
-reaches, so probing class after class until one fails gives its count's class back.  The
-filter has a fixed largest size; when it is fuller, classes are overestimated more often.
+reaches, so probing class after class until one fails gives its count's class back.
+
+``count_filter`` makes a filter of a fixed largest size; when it is fuller, classes are overestimated more
+often.  ``filter_slices`` makes one that grows with what it stores, and is broadcast in parts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airgrid.llm.tables import per_batch
 from airgrid.llm.text import mixed
@@ -21,8 +25,8 @@ from airgrid.llm.text import mixed
 MAX_BITS = 1 << 28
 PROBES = 3
 BUCKET_ITEMS = 1 << 20
-#: At three probes an absent item is found with a chance of 1 in 200 at most.
-ENTRY_BITS = 16
+#: With these, an absent item is found with a chance of about 1 in 250.
+SLICE_PROBES, ENTRY_BITS = 6, 12
 
 
 class CountFilter:
@@ -82,21 +86,90 @@ def bucket_bits_for(expected: int) -> int:
     return min(31, max(4, (expected // BUCKET_ITEMS).bit_length()))
 
 
-def slice_classes(parts: pa.Table, least: tuple[int, ...]) -> list[np.ndarray]:
-    """The classes of the ``keys`` in each row of one bucket's parts, from a filter of the summed ``counts``.
+@dataclass
+class FilterPart:
+    """Some buckets of a filter whose slices are as long as what they store needs, for broadcasting.
+
+    ``starts`` has the first bit of each bucket, or -1 if another part has it.
+    """
+
+    least: tuple[int, ...]
+    bucket_bits: int
+    starts: np.ndarray
+    sizes: np.ndarray
+    bits: np.ndarray
+
+    def classes(self, hashes: np.ndarray) -> np.ndarray:
+        """How many of the least counts each item reaches; 0 if its bucket is in another part."""
+        bucket = (hashes >> np.uint64(64 - self.bucket_bits)).astype(np.int64)
+        keys = (hashes >> np.uint64(32 - self.bucket_bits)) & np.uint64(0xFFFFFFFF)
+        left = np.flatnonzero(self.starts[bucket] >= 0)
+        start, size, keys = self.starts[bucket][left], self.sizes[bucket][left].astype(np.uint64), keys[left]
+        found = np.zeros(len(hashes), np.uint8)
+        for level in range(len(self.least)):
+            for probe in range(SLICE_PROBES):
+                at = start + _slice_places(keys, level, probe, size)
+                hit = (self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0
+                left, start, size, keys = left[hit], start[hit], size[hit], keys[hit]
+            if not len(left):
+                break
+            found[left] += 1
+        return found
+
+
+def _slice_places(keys: np.ndarray, level: int, probe: int, size: np.ndarray | np.uint64) -> np.ndarray:
+    return (mixed(keys ^ np.uint64((level * SLICE_PROBES + probe + 1) << 40)) % size).astype(np.int64)
+
 
-    The filter has ``ENTRY_BITS`` for every class that a key reaches, so its error does not depend on how much is counted.
+def filter_slices(
+    df: DataFrame, items: Callable[[pa.RecordBatch], np.ndarray], least: tuple[int, ...], bucket_bits: int
+) -> DataFrame:
+    """``bucket`` and ``bits``: a filter with the counts of all hashes that ``items`` finds, slice by slice.
+
+    A slice has ``ENTRY_BITS`` for every class that a key reaches, so its error does not depend on how much is counted.
     """
-    rows = [np.frombuffer(x.as_buffer(), np.uint32) for x in parts["keys"]]
-    keys, counts = np.concatenate(rows), np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in parts["counts"]])
-    order = np.argsort(keys)
-    unique, n = counted(keys[order])
-    sums = np.add.reduceat(counts[order].astype(np.int64), np.cumsum(n) - n)
-    entries = int(np.searchsorted(np.array(least), sums, "right").sum())
-    part = CountFilter(least, 0, max(64, 1 << (ENTRY_BITS * entries - 1).bit_length()))
-    bits = part.filled(0, unique, sums)
-    found = part.probe(bits, unique.astype(np.uint64))
-    return [found[np.searchsorted(unique, row)] for row in rows]
+
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        keys, counts = counted(np.sort(items(batch) >> np.uint64(32 - bucket_bits)))
+        buckets, first = np.unique(keys >> np.uint64(32), return_index=True)
+        spans = list(zip(first.tolist(), [*first[1:].tolist(), len(keys)]))
+        packed = [[x[a:b].tobytes() for a, b in spans] for x in (keys.astype(np.uint32), counts.astype(np.uint32))]
+        columns = [pa.array(buckets.astype(np.int64)), *(pa.array(x, pa.binary()) for x in packed)]
+        return pa.record_batch(columns, ["bucket", "keys", "counts"])
+
+    def fill(parts: pa.Table) -> pa.Table:
+        keys, counts = (np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in parts[n]]) for n in ("keys", "counts"))
+        order = np.argsort(keys)
+        keys, n = counted(keys[order])
+        sums = np.add.reduceat(counts[order].astype(np.int64), np.cumsum(n) - n)
+        size = max(64, ENTRY_BITS * int(np.searchsorted(np.array(least), sums, "right").sum()) // 64 * 64)
+        bits = np.zeros(size, bool)
+        for level, count in enumerate(least):
+            for probe in range(SLICE_PROBES):
+                bits[_slice_places(keys[sums >= count].astype(np.uint64), level, probe, np.uint64(size))] = True
+        return pa.table({"bucket": parts["bucket"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+
+    parts = per_batch(df, count, "bucket long, keys binary, counts binary")
+    return parts.groupBy("bucket").applyInArrow(fill, "bucket long, bits binary")
+
+
+def filter_parts(slices: DataFrame, least: tuple[int, ...], bucket_bits: int, max_bytes: int) -> Iterator[FilterPart]:
+    """The stored ``slices`` in parts of at most ``max_bytes``, or one slice; at least one part."""
+    sizes, groups, full = slices.select("bucket", F.length("bits")).orderBy("bucket").collect(), [[]], 0
+    for bucket, size in sizes:
+        if groups[-1] and full + size > max_bytes:
+            groups.append([])
+            full = 0
+        groups[-1].append(bucket)
+        full += size
+    for group in groups:
+        starts, lengths = np.full(1 << bucket_bits, -1), np.zeros(1 << bucket_bits, np.int64)
+        bits, at = [np.zeros(0, np.uint8)], 0
+        for row in slices.filter(F.col("bucket").isin(group)).toLocalIterator() if group else ():
+            bits.append(np.frombuffer(row.bits, np.uint8))
+            starts[row.bucket], lengths[row.bucket] = at, 8 * len(bits[-1])
+            at += 8 * len(bits[-1])
+        yield FilterPart(least, bucket_bits, starts, lengths, np.concatenate(bits))
 
 
 def count_filter(

@@ -1,36 +1,40 @@
 """A bigram language model whose counts live in a log-frequency Bloom filter.
 
-All words and word pairs of the training texts are counted.  The filter keeps the quantised
-logarithm of every count, and repeated membership probes give it back.  It grows with the counts, so it
-is never in one place: each bucket of hashes has its own slice, and the texts' words and pairs are
-sent to the slices in batches.  A training text is scored without its own occurrences.
-A pair's probability is its share among the pairs that begin with the same word, and what
-repeated pairs leave over goes to single words.  How much that is depends on how frequent the first
-word is, and is measured over the training texts with each text's own occurrences left out.
-
-The exact word counts also give a plain add-one unigram score for comparison.  Its most
-frequent words are broadcast, up to ``MAX_FREQUENT_WORDS``; the others are joined.
+All words and word pairs of the training texts are counted.  The filter keeps the quantised logarithm of every
+count and is broadcast; repeated membership probes give a count's class back.  A pair's probability is its share among
+the pairs that begin with the same word, mixed with the probability of the single word.  How much weight the
+pair gets depends on how frequent the first word is: it is the share of training pairs after such words that occur
+again.  Counts of pairs are rounded down and those of first words up, so the probabilities after a word
+sum to at most 1, but for the rare pairs that the filter takes for more frequent than they are.
+
+The exact word counts also give a plain add-one unigram score for comparison.  The most frequent words are
+broadcast, up to ``MAX_FREQUENT_WORDS``; for the comparison the others are joined, and the model finds them in the filter.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
+from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airgrid.llm.count_filter import bucket_bits_for, counted, slice_classes
+from airgrid.llm.count_filter import FilterPart, bucket_bits_for, counted, filter_parts, filter_slices
 from airgrid.llm.tables import frequent_from, per_batch, stored
 from airgrid.llm.text import mixed, word_hashes
 
 #: The end of every text, counted as a word; it also stands before the first word.
 END = np.uint64(0x454E44)
-LEAST_COUNTS = (1, 2, 3, *(1 << n for n in range(2, 40)))
-#: The count that stands for each class; the first is that of unseen items.
-MIDDLE = np.array([0.0, 1.0, 2.0, 3.0, *(1.4 * x for x in LEAST_COUNTS[3:])])
+#: Classes of counts: the first whole numbers, then half a power of two apart.
+LEAST_COUNTS = (1, 2, 3, *(m << n for n in range(1, 40) for m in (2, 3)))
 MAX_FREQUENT_WORDS = 1 << 20
-#: About how much text is looked up in the filter at once; sorting its words and pairs takes some forty times that.
-TEXT_BYTES = 2 << 20
+#: The filter is broadcast in parts of this size; each further part is one more pass over the texts.
+MAX_FILTER_BYTES = 256 << 20
+#: Exact counts are stored as 64 steps for each power of two, others as this plus their class.
+STEPS, FROM_FILTER = 64, 10_000
 
 _PAIR = np.uint64(0x9E6C63D0876A9A35)
 
@@ -57,97 +61,58 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return per_batch(texts.select("text"), count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def split_items(tokens: np.ndarray, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The different words and pairs as bucket (upper half) and key, in order, and the place of each word, then each pair, in them."""
-    return np.unique(np.concatenate([tokens, pairs_of(tokens)]) >> np.uint64(32 - bucket_bits), return_inverse=True)
-
-
-def text_batches(docs: DataFrame, is_training: Column) -> DataFrame:
-    """The documents in batches, one row each: ``batch`` and lists of ``row``, ``doc_id``, ``trains`` and ``text``."""
-
-    def gather(batch: pa.RecordBatch) -> pa.RecordBatch:
-        size = max(1, batch.num_rows * TEXT_BYTES // max(TEXT_BYTES, batch.nbytes))
-        edges = [*range(0, batch.num_rows, size), batch.num_rows]
-        lists = [pa.ListArray.from_arrays(pa.array(edges, pa.int32()), column) for column in batch.columns]
-        return pa.record_batch([batch.column(0).take(pa.array(edges[:-1])), *lists], ["batch", "row", "doc_id", "trains", "text"])
-
-    trains = F.coalesce(is_training, F.lit(False)).alias("trains")
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), trains, "text")
-    schema = "batch long, row array<long>, doc_id array<long>, trains array<boolean>, text array<string>"
-    return stored(per_batch(rows, gather, schema), "texts")
-
+def count_codes(counts: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """One 16-bit number for each word's count: exact where it is known, else its class."""
+    exact = 1 + np.floor(STEPS * np.log2(np.maximum(counts, 1)) + 1e-9)
+    return np.where(counts > 0, exact, np.where(classes > 0, FROM_FILTER + classes.astype(np.int64), 0)).astype(np.uint16)
 
-def item_classes(batches: DataFrame, bucket_bits: int) -> DataFrame:
-    """``batch`` and ``found``: the count classes of its different words and pairs, by bucket."""
 
-    def count(table: pa.RecordBatch) -> pa.RecordBatch:
-        rows = []
-        for batch, trains, texts in zip(table["batch"].to_pylist(), table["trains"], table["text"]):
-            tokens, edges = tokens_of(texts.values)
-            items, places = split_items(tokens, bucket_bits)
-            weights = np.repeat(trains.values.to_numpy(zero_copy_only=False), np.diff(edges))
-            counts = np.bincount(places, np.concatenate([weights, weights]), len(items)).astype(np.uint32)
-            buckets, first = np.unique(items >> np.uint64(32), return_index=True)
-            keys = items.astype(np.uint32)
-            for bucket, start, end in zip(buckets.tolist(), first.tolist(), [*first[1:].tolist(), len(items)]):
-                rows.append((batch, bucket, keys[start:end].tobytes(), counts[start:end].tobytes()))
-        kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary()]
-        columns = list(zip(*rows)) or [()] * 4
-        return pa.record_batch([pa.array(x, k) for x, k in zip(columns, kinds)], ["batch", "bucket", "keys", "counts"])
+def code_ranges() -> tuple[np.ndarray, np.ndarray]:
+    """The smallest and the largest count that each code can stand for."""
+    low, high = np.zeros((2, 1 << 16))
+    steps = np.arange(1, FROM_FILTER)
+    low[steps] = np.minimum(2.0 ** ((steps - 1) / STEPS), 1e300)
+    high[steps] = np.minimum(2.0 ** (steps / STEPS), 1e300)
+    low[1] = high[1] = 1
+    classes = FROM_FILTER + 1 + np.arange(len(LEAST_COUNTS) - 1)
+    low[classes], high[classes] = LEAST_COUNTS[:-1], np.array(LEAST_COUNTS[1:]) - 1
+    return low, high
 
-    def probe(parts: pa.Table) -> pa.Table:
-        found = pa.array([x.tobytes() for x in slice_classes(parts, LEAST_COUNTS)], pa.binary())
-        return pa.table({"batch": parts["batch"], "bucket": parts["bucket"], "classes": found})
 
-    parts = per_batch(batches.select("batch", "trains", "text"), count, "batch long, bucket long, keys binary, counts binary")
-    found = parts.groupBy("bucket").applyInArrow(probe, "batch long, bucket long, classes binary")
-    return found.groupBy("batch").agg(F.array_sort(F.collect_list(F.struct("bucket", "classes"))).alias("found"))
+def repeat_weights(measured: DataFrame) -> np.ndarray:
+    """For each power of two of the first word's count: which share of its training pairs occurs more than once."""
+    low, _ = code_ranges()
+    group = np.where(low > 0, np.floor(np.log2(np.maximum(low, 1))).clip(max=63) + 1, 0).astype(int)
 
-
-def left_counts(tokens: np.ndarray, edges: np.ndarray, trains: np.ndarray, classes: np.ndarray, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The count of each word and each pair in the training texts other than its own."""
-    items, places = split_items(tokens, bucket_bits)
-    owner = np.tile(np.repeat(np.arange(len(trains)), np.diff(edges)), 2)
-    _, same, own = np.unique(owner * len(items) + places, return_inverse=True, return_counts=True)
-    left = np.maximum(0, MIDDLE[classes][places] - own[same] * trains[owner]).astype(np.float32)
-    return left[: len(tokens)], left[len(tokens) :]
-
-
-def counts_before(words: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The count of the word before each word, and its class; a text's end stands before its first word."""
+    def repeat(batch: pa.RecordBatch) -> pa.RecordBatch:
+        before, _, pairs, _ = _codes(batch)
+        kind = group[before]
+        columns = [np.arange(65), np.bincount(kind, minlength=65), np.bincount(kind, pairs > 1, 65).astype(np.int64)]
+        return pa.record_batch([pa.array(x) for x in columns], ["kind", "n", "again"])
+
+    found = per_batch(measured.filter("trains").select("n_tokens", "words", "pairs"), repeat, "kind long, n long, again long")
+    weights = np.zeros(65)
+    for kind, n, again in found.groupBy("kind").agg(F.sum("n"), F.sum("again")).collect():
+        weights[kind] = min(0.95, again / (n + 1))
+    return weights[group]
+
+
+def _codes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The codes of the words before, of the words, the classes of the pairs, and the texts' offsets in them."""
+    words = np.frombuffer(b"".join(batch["words"].to_pylist()), np.uint16)
+    pairs = np.frombuffer(b"".join(batch["pairs"].to_pylist()), np.uint8)
+    edges = np.concatenate([[0], np.cumsum(batch["n_tokens"].to_numpy())])
     before = np.concatenate([words[:1], words[:-1]])
+    # A text's end stands before its first word.
     before[edges[:-1]] = words[edges[1:] - 1]
-    return before, np.searchsorted(np.array(LEAST_COUNTS), before, "right")
-
+    return before, words, pairs, edges
 
-def _lists(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Counts of words and of pairs, and the texts' offsets in them."""
-    words, pairs = (batch[name].flatten().to_numpy() for name in ("words", "pairs"))
-    return words, pairs, np.concatenate([[0], np.cumsum(batch["n_tokens"].to_numpy())])
 
-
-def repeated_shares(counts: DataFrame) -> np.ndarray:
-    """By the class of the word before: how many pairs of training texts other training texts have too."""
-    size = len(MIDDLE)
-
-    def repeat(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words, pairs, edges = _lists(batch)
-        before = counts_before(words, edges)[1]
-        columns = [np.arange(size), np.bincount(before, minlength=size), np.bincount(before, pairs > 0, size).astype(np.int64)]
-        return pa.record_batch([pa.array(x) for x in columns], ["class", "n", "again"])
-
-    found = per_batch(counts.filter("trains").select("n_tokens", "words", "pairs"), repeat, "class long, n long, again long")
-    shares = np.zeros(size)
-    for row in found.groupBy("class").agg(F.sum("n"), F.sum("again")).collect():
-        shares[row[0]] = min(0.95, row[2] / (row[1] + 1))
-    return shares
-
-
-def log_probabilities(words: np.ndarray, pairs: np.ndarray, edges: np.ndarray, repeated: np.ndarray, norm: int) -> np.ndarray:
-    """log10 of each word's probability after the one before it."""
-    before, kind = counts_before(words, edges)
-    share = pairs / np.maximum(1, np.maximum(before, pairs))
-    return np.log10(np.minimum(share, repeated[kind]) + (1 - repeated[kind]) * (words.astype(float) + 1) / norm)
+def probabilities(before: np.ndarray, words: np.ndarray, pairs: np.ndarray, weights: np.ndarray, norm: int) -> np.ndarray:
+    """Each word's probability after the one before it, from their codes and the pair's class."""
+    low, high = code_ranges()
+    share = np.array((0, *LEAST_COUNTS), float)[pairs] / np.maximum(1, high[before])
+    return weights[before] * np.minimum(1, share) + (1 - weights[before]) * (low[words] + 1) / norm
 
 
 def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
@@ -167,41 +132,69 @@ def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
     order = np.argsort(frequent["word"].to_numpy())
     known = docs.sparkSession.sparkContext.broadcast(tuple(frequent[x].to_numpy()[order] for x in ("word", "n")))
 
-    def measure(table: pa.RecordBatch) -> pa.RecordBatch:
-        parts = [measured(*(table[name][i] for name in ("row", "doc_id", "trains", "text", "found"))) for i in range(table.num_rows)]
-        return pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
-
-    def measured(rows, doc_ids, trains, texts, found) -> pa.RecordBatch:
-        tokens, edges = tokens_of(texts.values)
+    def exact_counts(tokens: np.ndarray) -> np.ndarray:
         words, n = known.value
-        unique, place = np.unique(tokens.view(np.int64), return_inverse=True)
-        at = np.minimum(np.searchsorted(words, unique), max(0, len(words) - 1))
-        counts = np.where(words[at] == unique, n[at], 0)[place] if len(words) else np.zeros(len(tokens), np.int64)
+        at = np.minimum(np.searchsorted(words, tokens.view(np.int64)), len(words) - 1)
+        return np.where(words[at] == tokens.view(np.int64), n[at], 0) if len(words) else np.zeros(len(tokens), np.int64)
+
+    def items(batch: pa.RecordBatch) -> np.ndarray:
+        """All pairs, and the words that are not broadcast."""
+        tokens, _ = tokens_of(batch.column(0))
+        return np.concatenate([pairs_of(tokens), tokens[exact_counts(tokens) == 0]])
+
+    slices = stored(filter_slices(training.select("text"), items, LEAST_COUNTS, bucket_bits), "filter")
+
+    def probed(batch: pa.RecordBatch, part: FilterPart) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Tokens, their texts' offsets, and the classes of all words, then all pairs, that the parts so far have."""
+        tokens, edges = tokens_of(batch["text"])
+        classes = part.classes(np.concatenate([tokens, pairs_of(tokens)])).reshape(2, -1)
+        earlier = b"".join(batch["found"].to_pylist())
+        if earlier:
+            classes = np.maximum(classes, np.frombuffer(earlier, np.uint8).reshape(-1, 2).T)
+        return tokens, edges, classes
+
+    def measure(batch: pa.RecordBatch, part: FilterPart) -> pa.RecordBatch:
+        tokens, edges, (words, pairs) = probed(batch, part)
+        counts = exact_counts(tokens)
         rare = counts == 0
         sums = [np.add.reduceat(x, edges[:-1]) for x in (~rare * 1, np.log10(counts + 1.0))]
-        offsets = np.concatenate([[0], np.cumsum(rare)])[edges].astype(np.int32)
-        others = pa.ListArray.from_arrays(pa.array(offsets), pa.array(tokens[rare].view(np.int64)))
-        classes = np.frombuffer(b"".join(x["classes"] for x in found.as_py()), np.int8)
-        left = left_counts(tokens, edges, trains.values.to_numpy(zero_copy_only=False), classes, bucket_bits)
-        lists = [pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(x)) for x in left]
-        columns = [rows.values, doc_ids.values, trains.values, pa.array(np.diff(edges)), *map(pa.array, sums), others, *lists]
+        offsets = pa.array(np.concatenate([[0], np.cumsum(rare)])[edges].astype(np.int32))
+        others = pa.ListArray.from_arrays(offsets, pa.array(tokens[rare].view(np.int64)))
+        codes = [[x[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])] for x in (count_codes(counts, words), pairs)]
+        columns = [*batch.columns[:3], pa.array(np.diff(edges)), *map(pa.array, sums), others, *(pa.array(x, pa.binary()) for x in codes)]
         return pa.record_batch(columns, ["row", "doc_id", "trains", "n_tokens", "n_known", "base", "others", "words", "pairs"])
 
-    schema = "row long, doc_id long, trains boolean, n_tokens long, n_known long, base double, others array<long>, words array<float>, pairs array<float>"
-    batches = text_batches(docs, is_training)
-    joined = batches.join(item_classes(batches, bucket_bits), "batch").select("row", "doc_id", "trains", "text", "found")
-    scored = stored(per_batch(joined, measure, schema), "scored")
-    repeated = repeated_shares(scored)
+    def carry(batch: pa.RecordBatch, part: FilterPart) -> pa.RecordBatch:
+        _, edges, classes = probed(batch, part)
+        found = [classes[:, a:b].T.tobytes() for a, b in zip(edges[:-1], edges[1:])]
+        return pa.record_batch([*batch.columns[:4], pa.array(found, pa.binary())], ["row", "doc_id", "trains", "text", "found"])
+
+    texts = docs.select(
+        F.monotonically_increasing_id().alias("row"),
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.coalesce(is_training, F.lit(False)).alias("trains"),
+        "text",
+        F.lit(b"").alias("found"),
+    )
+    last = None
+    for part in filter_parts(slices, LEAST_COUNTS, bucket_bits, MAX_FILTER_BYTES):
+        if last is not None:
+            texts = stored(per_batch(texts, partial(_with, carry, last), "row long, doc_id long, trains boolean, text string, found binary"), "probed")
+            last.unpersist()
+        last = docs.sparkSession.sparkContext.broadcast(part)
+    schema = "row long, doc_id long, trains boolean, n_tokens long, n_known long, base double, others array<long>, words binary, pairs binary"
+    measured = stored(per_batch(texts, partial(_with, measure, last), schema), "measured")
+    weights = repeat_weights(measured)
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words, pairs, edges = _lists(batch)
-        sums = np.add.reduceat(log_probabilities(words, pairs, edges, repeated, norm), edges[:-1])
+        before, words, pairs, edges = _codes(batch)
+        sums = np.add.reduceat(np.log10(probabilities(before, words, pairs, weights, norm)), edges[:-1])
         return pa.record_batch([*batch.columns[:5], pa.array(sums)], ["row", "doc_id", "n_tokens", "n_known", "base", "score"])
 
     names = ("row", "doc_id", "n_tokens", "n_known", "base")
-    scores = per_batch(scored.select(*names, "words", "pairs"), score, "row long, doc_id long, n_tokens long, n_known long, base double, score double")
+    scores = per_batch(measured.select(*names, "words", "pairs"), score, "row long, doc_id long, n_tokens long, n_known long, base double, score double")
     rare = (
-        scored.select("row", F.explode("others").alias("word"))
+        measured.select("row", F.explode("others").alias("word"))
         .join(vocabulary.filter(F.col("n") < least), "word")
         .groupBy("row")
         .agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1.0)).alias("more_base"))
@@ -214,3 +207,7 @@ def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
         (F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(norm))).alias("base_score"),
         "score",
     )
+
+
+def _with(function: Callable, part: Broadcast, batch: pa.RecordBatch) -> pa.RecordBatch:
+    return function(batch, part.value)
