@@ -136,6 +136,12 @@ def test_sigma_clip_drops_single_and_constant_sites(spark):
     assert glob.count() == sum(1 for r in rows if r[2] < mean + 0.5 * sd)
 
 
+def test_sigma_clip_drops_groups_whose_mean_rounds_up(spark):
+    # The mean of three times 0.1 is just above 0.1.
+    df = spark.createDataFrame([("s", 0.1)] * 3, "site_code string, value double")
+    assert Fe.sigma_clip(df).count() == 0 and Fe.sigma_clip(df, by=None).count() == 0
+
+
 def test_step_changes_compare_previous_row(spark):
     df = spark.createDataFrame([("S", ts(1, 0), 10.0), ("S", ts(1, 5), 15.0), ("S", ts(3, 1), 21.0)],
                                "site_code string, ts timestamp_ntz, temperature double")
