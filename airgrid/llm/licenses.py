@@ -2,16 +2,16 @@
 
 All rolling three-word hashes of the documents are joined with the places of the same three
 words in the templates.  Matches of one copied passage lie on one diagonal: document position
-minus template position.  Diagonals are counted, neighbouring ones are merged (a word added
-or left out shifts the rest by one), and a merged span counts if it covers enough of
-its template.  Short phrases must be matched in full, on one diagonal.
+minus template position.  Neighbouring diagonals are merged (a word added or left out shifts the
+rest by one).  A merged span is verified: it counts if matches that follow one another in
+document and template cover enough of the template.  Short phrases must be matched in full, on one diagonal.
 
 Only built-in Spark functions run, on all rows and whole texts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airgrid.llm.phrases import text_table, whole_windows, with_window_hashes, words_between
@@ -45,11 +45,11 @@ NOTICES = [
 ]
 
 
-def license_places(docs: DataFrame) -> DataFrame:
-    """Diagonals of documents that match a template, and one row without template per document.
+def license_matches(docs: DataFrame) -> DataFrame:
+    """Three-word matches of documents with templates, and one row without template per document.
 
     Returns ``row``, ``doc_id``, ``n_words``, ``kind`` (phrase or notice), ``label``, ``template``, ``n_grams`` of the
-    template, ``start`` (the diagonal: where the template's first word would stand) and ``votes``.
+    template, ``position`` in the document and ``place`` in the template.
     """
     rows = [("phrase", *x) for x in PHRASES] + [("notice", *x) for x in NOTICES]
     templates = text_table(docs.sparkSession, rows, ["kind", "label", "template"])
@@ -57,7 +57,7 @@ def license_places(docs: DataFrame) -> DataFrame:
         with_window_hashes(templates.withColumn("words", words_between(F.col("template"), SEPARATORS)), GRAM_WORDS)
         .select("kind", "label", "template", "n_words", F.posexplode("hashes").alias("position", "hash"))
         .filter(whole_windows(GRAM_WORDS))
-        .select("hash", "kind", "label", "template", (F.col("n_words") - GRAM_WORDS + 1).alias("n_grams"), F.col("position").alias("place"))
+        .select("hash", "kind", "label", "template", (F.col("n_words") - GRAM_WORDS + 1).cast("int").alias("n_grams"), F.col("position").alias("place"))
     )
     words = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", words_between(F.col("text"), SEPARATORS).alias("words"))
     return (
@@ -66,8 +66,19 @@ def license_places(docs: DataFrame) -> DataFrame:
         .withColumn("hash", F.when(whole_windows(GRAM_WORDS), F.col("hash")))
         .join(F.broadcast(grams), "hash", "left")
         .filter("template IS NOT NULL OR position IS NULL OR position = 0")
-        .groupBy("row", "doc_id", "n_words", "kind", "label", "template", "n_grams", (F.col("position") - F.col("place")).alias("start"))
-        .agg(F.count("template").alias("votes"))
+        .drop("hash")
+    )
+
+
+def in_order(matches: str) -> Column:
+    """The most matches that follow one another in document and template.
+
+    ``matches`` is an array of (``position``, ``back``: minus the place) in ascending order.  The fold keeps, for each place of the
+    template, the longest chain that ends there.
+    """
+    return F.expr(
+        f"""array_max(aggregate({matches}, array_repeat(0, n_grams), (best, m) -> transform(best, (n, k) ->
+            IF(k = -m.back, greatest(n, 1 + coalesce(array_max(slice(best, 1, k)), 0)), n))))"""
     )
 
 
@@ -79,33 +90,32 @@ def license_scan(docs: DataFrame) -> DataFrame:
     both distinct, sorted and comma-joined, and ``score``, the best-covered template's share.  Null
     or blank texts have no words, empty labels and score 0.
     """
-    diagonals = license_places(docs)
-    in_order = Window.partitionBy("row", "template").orderBy("start")
+    along = Window.partitionBy("row", "template").orderBy("diagonal")
+    gap = F.col("diagonal") - F.lag("diagonal").over(along)
     spans = (
-        diagonals.filter("kind = 'notice'")
-        .withColumn("begins", F.coalesce((F.col("start") - F.lag("start").over(in_order) > MAX_SHIFT).cast("int"), F.lit(1)))
-        .withColumn("span", F.sum("begins").over(in_order))
-        .groupBy("row", "doc_id", "n_words", "label", "template", "n_grams", "span")
-        .agg(F.sum("votes").alias("votes"))
-        .select("row", "doc_id", "n_words", "label", F.lit(None).cast("long").alias("start"), F.least(F.lit(1.0), F.col("votes") / F.col("n_grams")).alias("covered"))
-    )
-    phrases = diagonals.filter("kind IS NULL OR kind = 'phrase'").select(
-        "row", "doc_id", "n_words", "label",
-        F.when(F.col("votes") == F.col("n_grams"), F.col("start")).cast("long").alias("start"),
-        F.coalesce(F.col("votes") / F.col("n_grams"), F.lit(0.0)).alias("covered"),
+        license_matches(docs)
+        .repartition("row")
+        .withColumn("diagonal", F.col("position") - F.col("place"))
+        .withColumn("begins", F.coalesce((gap > F.when(F.col("kind") == "notice", MAX_SHIFT).otherwise(0)).cast("int"), F.lit(1)))
+        .withColumn("span", F.sum("begins").over(along))
+        .groupBy("row", "doc_id", "n_words", "kind", "label", "template", "n_grams", "span")
+        .agg(
+            F.min("diagonal").cast("long").alias("start"),
+            F.array_sort(F.collect_list(F.when(F.col("template").isNotNull(), F.struct("position", (-F.col("place")).alias("back"))))).alias("matches"),
+        )
+        .withColumn("covered", F.when(F.col("template").isNull(), 0.0).otherwise(in_order("matches") / F.col("n_grams")))
+        .withColumn("start", F.when((F.col("kind") == "phrase") & (F.col("covered") == 1), F.col("start")))
+        .withColumn("found", F.when(F.col("start").isNotNull() | ((F.col("kind") == "notice") & (F.col("covered") >= MIN_COVERED)), F.col("label")))
     )
-    found = F.when(F.col("start").isNotNull() | (F.col("covered") >= MIN_COVERED), F.col("label"))
     joined = lambda labels: F.array_join(F.array_sort(F.collect_set(labels)), ",")
     return (
-        phrases.withColumn("found", F.when(F.col("start").isNotNull(), F.col("label")))
-        .union(spans.withColumn("found", found))
-        .groupBy("row", "doc_id", "n_words")
+        spans.groupBy("row", "doc_id", "n_words")
         .agg(
             F.count("start").alias("n_base"),
             F.min("start").alias("first_word"),
             F.max("start").alias("last_word"),
             joined(F.when(F.col("start").isNotNull(), F.col("label"))).alias("base_labels"),
-            joined(F.col("found")).alias("labels"),
+            joined("found").alias("labels"),
             F.max("covered").alias("score"),
         )
         .drop("row")
