@@ -74,7 +74,8 @@ def dense_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
     shingles = items.select(F.explode(F.array_distinct("item_hashes")).alias("hash"), "item_key", F.size("item_hashes").alias("n_item"))
     found = (
         with_window_hashes(docs.select("doc_id", "text_key", words_between(F.col("text"), SPACES).alias("words")), SHINGLE_WORDS)
-        .select("doc_id", "text_key", "n_words", F.posexplode("hashes").alias("position", "hash"))
+        # The outer form, since the other one adds a filter that hashes every text again.
+        .select("doc_id", "text_key", "n_words", F.posexplode_outer("hashes").alias("position", "hash"))
         .filter(whole_windows(SHINGLE_WORDS))
         .join(small_side(shingles, MAX_BROADCAST_SHINGLES), "hash")
         .groupBy("doc_id", "text_key", "item_key", "n_item", F.expr(f"CAST(n_words - {SHINGLE_WORDS - 1} AS INT)").alias("n_doc"))
