@@ -21,7 +21,7 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airgrid.llm.tables import per_batch
+from airgrid.llm.tables import free_name, per_batch
 from airgrid.session import ship_package
 
 #: How rank files of this kind expect a text to be split.
@@ -85,8 +85,9 @@ def encode_column(
     docs = docs.drop(ids)
     is_long = F.coalesce(F.length(text), F.lit(0)) > chunk_chars
     short = _encode_rows(docs.filter(~is_long), tokenizer, text, ids)
-    long = docs.filter(is_long).withColumn("_text_key", F.sha2(text, 256))
-    texts = long.select("_text_key", F.col(text).alias("text")).dropDuplicates(["_text_key"])
+    key = free_name(docs, "_text_key")
+    long = docs.filter(is_long).withColumn(key, F.sha2(text, 256))
+    texts = long.select(F.col(key).alias("_text_key"), F.col(text).alias("text")).dropDuplicates(["_text_key"])
     parts = texts.join(cut_places(texts, chunk_chars, overlap_chars), "_text_key", "left")
     encoded = (
         _encode_rows(_map_rows(parts, _parts, "_text_key string, part long, text string").repartition("_text_key", "part"), tokenizer, "text", "ids")
@@ -94,7 +95,7 @@ def encode_column(
         .agg(F.array_sort(F.collect_list(F.struct("part", "ids"))).alias("parts"))
         .select("_text_key", F.expr("unhex(array_join(transform(parts, p -> hex(p.ids)), ''))").alias(ids))
     )
-    return short.unionByName(long.join(encoded, "_text_key").drop("_text_key"))
+    return short.unionByName(long.join(encoded.withColumnRenamed("_text_key", key), key).drop(key))
 
 
 def decode_column(docs: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airgrid.llm.tables import per_batch, stored
+from airgrid.llm.tables import free_name, per_batch, stored
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}")
 DIGIT = re.compile(r"[0-9]")
@@ -152,22 +152,25 @@ def find_secrets(docs: DataFrame, ranks: bytes, model: RandomForestClassificatio
     )
 
 
-def mask_secrets(docs: DataFrame, ranks: bytes, model: RandomForestClassificationModel | None = None) -> DataFrame:
+def mask_secrets(docs: DataFrame, ranks: bytes, model: RandomForestClassificationModel | None = None, path: str = "path") -> DataFrame:
     """``docs`` with ``MASK`` in place of every secret in ``text``; all rows and columns stay.
 
-    Findings are joined by ``doc_id``.  Rows that share an id have the places of all of them masked.
+    ``path`` names the column that tells where a document comes from.  Findings are joined by a hash of id, text and path, so
+    rows without an id, or with the same one, are each masked by their own findings.
     """
+    key, places, done = (free_name(docs, name) for name in ("_key", "_spans", "_before"))
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text", path))
     spans = (
-        find_secrets(docs, ranks, model)
+        find_secrets(keyed.select(F.col(key).alias("doc_id"), "text", F.col(path).alias("path")), ranks, model)
         .filter("is_secret")
-        .groupBy("doc_id")
-        .agg(F.array_sort(F.collect_set(F.struct("first_char", "n_chars"))).alias("_spans"))
+        .groupBy(F.col("doc_id").alias(key))
+        .agg(F.array_sort(F.collect_set(F.struct("first_char", "n_chars"))).alias(places))
     )
     before = F.expr(
-        f"""aggregate(_spans, struct('' AS done, 0L AS at), (s, x) -> struct(
+        f"""aggregate({places}, struct('' AS done, 0L AS at), (s, x) -> struct(
             concat(s.done, substring(text, CAST(s.at + 1 AS INT), CAST(greatest(0L, x.first_char - s.at) AS INT)), '{MASK}') AS done,
             x.first_char + x.n_chars AS at))"""
     )
-    joined = docs.join(spans, "doc_id", "left").withColumn("_before", before)
-    masked = F.expr("concat(_before.done, substring(text, CAST(_before.at + 1 AS INT)))")
-    return joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(masked)).select(docs.columns)
+    joined = keyed.join(spans, key, "left").withColumn(done, before)
+    masked = F.expr(f"concat({done}.done, substring(text, CAST({done}.at + 1 AS INT)))")
+    return joined.withColumn("text", F.when(F.col(places).isNull(), F.col("text")).otherwise(masked)).select(docs.columns)
