@@ -42,7 +42,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask secrets in the texts, and count their characters anew; every document stays."""
     ranks = bpe.Tokenizer(bpe.ranks_path()).content
-    return with_char_counts(secrets.mask_secrets(docs.withColumn("path", F.col("source")), ranks)).select(docs.columns)
+    return with_char_counts(secrets.mask_secrets(docs, ranks, path="source"))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
