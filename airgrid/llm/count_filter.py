@@ -4,8 +4,7 @@ The items of all rows are counted exactly, in buckets of their hashes, and each
 its own slice of the filter.  An item is put in once for each class whose least count it
 reaches, so probing class after class until one fails gives its count's class back.
 
-``count_filter`` makes a filter of a fixed largest size; when it is fuller, classes are overestimated more
-often.  ``filter_slices`` makes one that grows with what it stores, and is broadcast in parts.
+The filter grows with what it stores, so its error does not, and is broadcast whole or in parts.
 """
 
 from __future__ import annotations
@@ -15,64 +14,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airgrid.llm.tables import per_batch
 from airgrid.llm.text import mixed
 
-MAX_BITS = 1 << 28
-PROBES = 3
 BUCKET_ITEMS = 1 << 20
-#: With these, an absent item is found with a chance of about 1 in 250.
-SLICE_PROBES, ENTRY_BITS = 6, 12
-
-
-class CountFilter:
-    """Counts' classes of 64-bit hashes.
-
-    The leading ``bucket_bits`` of a hash name its bucket, the next 32 bits stand for it there.
-    """
-
-    def __init__(self, classes: tuple[int, ...], bucket_bits: int, slice_bits: int):
-        self.least, self.bucket_bits, self.slice_bits = classes, bucket_bits, slice_bits
-        self.bits: Broadcast | None = None
-
-    def split(self, hashes: np.ndarray) -> np.ndarray:
-        """Bucket (upper half) and key of each hash in one number."""
-        return hashes >> np.uint64(32 - self.bucket_bits)
-
-    def places(self, split: np.ndarray, level: int, probe: int) -> np.ndarray:
-        """The bit of each item for one probe of one class."""
-        inside = mixed(split ^ np.uint64((level * PROBES + probe + 1) << 54)) & np.uint64(self.slice_bits - 1)
-        return (split >> np.uint64(32)) * np.uint64(self.slice_bits) + inside
-
-    def filled(self, bucket: int, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The slice of a bucket, from its different keys and their counts."""
-        bits = np.zeros(self.slice_bits, bool)
-        for level, least in enumerate(self.least):
-            split = keys[counts >= least].astype(np.uint64) | np.uint64(bucket << 32)
-            for probe in range(PROBES):
-                bits[self.places(split, level, probe) - np.uint64(bucket * self.slice_bits)] = True
-        return np.packbits(bits, bitorder="little")
-
-    def classes(self, hashes: np.ndarray) -> np.ndarray:
-        """How many of the least counts each item reaches."""
-        return self.probe(self.bits.value, self.split(hashes))
-
-    def probe(self, bits: np.ndarray, split: np.ndarray) -> np.ndarray:
-        """The classes of items that ``split`` gave, from the filter's bits."""
-        found, left = np.zeros(len(split), np.int8), np.arange(len(split))
-        for level in range(len(self.least)):
-            for probe in range(PROBES):
-                at = self.places(split, level, probe)
-                hit = (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
-                left, split = left[hit], split[hit]
-            if not len(left):
-                break
-            found[left] += 1
-        return found
+#: An entry takes two bits for each probe.  With 6 probes an absent item is found with a chance of about 1 in 250, with 3 of 1 in 16.
+PROBES = 6
 
 
 def counted(sorted_items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,6 +48,7 @@ class FilterPart:
     starts: np.ndarray
     sizes: np.ndarray
     bits: np.ndarray
+    probes: int = PROBES
 
     def classes(self, hashes: np.ndarray) -> np.ndarray:
         """How many of the least counts each item reaches; 0 if its bucket is in another part."""
@@ -107,7 +58,7 @@ class FilterPart:
         start, size, keys = self.starts[bucket][left], self.sizes[bucket][left].astype(np.uint64), keys[left]
         found = np.zeros(len(hashes), np.uint8)
         for level in range(len(self.least)):
-            for probe in range(SLICE_PROBES):
+            for probe in range(self.probes):
                 at = start + _slice_places(keys, level, probe, size)
                 hit = (self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0
                 left, start, size, keys = left[hit], start[hit], size[hit], keys[hit]
@@ -118,16 +69,19 @@ class FilterPart:
 
 
 def _slice_places(keys: np.ndarray, level: int, probe: int, size: np.ndarray | np.uint64) -> np.ndarray:
-    return (mixed(keys ^ np.uint64((level * SLICE_PROBES + probe + 1) << 40)) % size).astype(np.int64)
+    return (mixed(keys ^ np.uint64((level * PROBES + probe + 1) << 40)) % size).astype(np.int64)
 
 
 def filter_slices(
-    df: DataFrame, items: Callable[[pa.RecordBatch], np.ndarray], least: tuple[int, ...], bucket_bits: int
+    df: DataFrame, items: Callable[[pa.RecordBatch], np.ndarray], least: tuple[int, ...], bucket_bits: int, probes: int = PROBES,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """``bucket`` and ``bits``: a filter with the counts of all hashes that ``items`` finds, slice by slice.
 
-    A slice has ``ENTRY_BITS`` for every class that a key reaches, so its error does not depend on how much is counted.
+    A slice has two bits a probe for every class that a key reaches, so its error does not depend on how much is
+    counted.  Only a filter that would take more than ``max_bytes`` gets fewer, and then overestimates more often.
     """
+    longest = (8 * max_bytes >> bucket_bits) if max_bytes else 1 << 62
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         keys, counts = counted(np.sort(items(batch) >> np.uint64(32 - bucket_bits)))
@@ -142,10 +96,10 @@ def filter_slices(
         order = np.argsort(keys)
         keys, n = counted(keys[order])
         sums = np.add.reduceat(counts[order].astype(np.int64), np.cumsum(n) - n)
-        size = max(64, ENTRY_BITS * int(np.searchsorted(np.array(least), sums, "right").sum()) // 64 * 64)
+        size = max(64, min(longest, 2 * probes * int(np.searchsorted(np.array(least), sums, "right").sum())) // 64 * 64)
         bits = np.zeros(size, bool)
         for level, count in enumerate(least):
-            for probe in range(SLICE_PROBES):
+            for probe in range(probes):
                 bits[_slice_places(keys[sums >= count].astype(np.uint64), level, probe, np.uint64(size))] = True
         return pa.table({"bucket": parts["bucket"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
 
@@ -153,7 +107,7 @@ def filter_slices(
     return parts.groupBy("bucket").applyInArrow(fill, "bucket long, bits binary")
 
 
-def filter_parts(slices: DataFrame, least: tuple[int, ...], bucket_bits: int, max_bytes: int) -> Iterator[FilterPart]:
+def filter_parts(slices: DataFrame, least: tuple[int, ...], bucket_bits: int, max_bytes: int, probes: int = PROBES) -> Iterator[FilterPart]:
     """The stored ``slices`` in parts of at most ``max_bytes``, or one slice; at least one part."""
     sizes, groups, full = slices.select("bucket", F.length("bits")).orderBy("bucket").collect(), [[]], 0
     for bucket, size in sizes:
@@ -169,41 +123,4 @@ def filter_parts(slices: DataFrame, least: tuple[int, ...], bucket_bits: int, ma
             bits.append(np.frombuffer(row.bits, np.uint8))
             starts[row.bucket], lengths[row.bucket] = at, 8 * len(bits[-1])
             at += 8 * len(bits[-1])
-        yield FilterPart(least, bucket_bits, starts, lengths, np.concatenate(bits))
-
-
-def count_filter(
-    df: DataFrame, items: Callable[[pa.RecordBatch], np.ndarray], classes: tuple[int, ...], expected: int
-) -> CountFilter:
-    """Count the hashes that ``items`` finds in every batch of ``df``, and broadcast their filter.
-
-    ``expected``, about how many there are in all, sets the number of buckets.  The driver receives
-    only the filter's slices, 32 MB at most.
-    """
-    bucket_bits = bucket_bits_for(expected)
-    all_bits = min(MAX_BITS, 1 << (16 * expected + 1).bit_length())
-    found = CountFilter(classes, bucket_bits, max(64, all_bits >> bucket_bits))
-
-    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        keys, counts = counted(np.sort(found.split(items(batch))))
-        buckets, first = np.unique(keys >> np.uint64(32), return_index=True)
-        spans = list(zip(first.tolist(), [*first[1:].tolist(), len(keys)]))
-        packed = [[x[a:b].tobytes() for a, b in spans] for x in (keys.astype(np.uint32), counts.astype(np.uint32))]
-        columns = [pa.array(buckets.astype(np.int64)), *(pa.array(x, pa.binary()) for x in packed)]
-        return pa.record_batch(columns, ["bucket", "keys", "counts"])
-
-    def fill(table: pa.Table) -> pa.Table:
-        keys, counts = (np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table[n]]) for n in ("keys", "counts"))
-        order = np.argsort(keys)
-        keys, n = counted(keys[order])
-        sums = np.add.reduceat(counts[order].astype(np.int64), np.cumsum(n) - n)
-        bucket = table["bucket"][0].as_py()
-        return pa.table({"bucket": [bucket], "bits": pa.array([found.filled(bucket, keys, sums).tobytes()], pa.binary())})
-
-    parts = per_batch(df, count, "bucket long, keys binary, counts binary")
-    bits = np.zeros((found.slice_bits << bucket_bits) // 8, np.uint8)
-    for row in parts.groupBy("bucket").applyInArrow(fill, "bucket long, bits binary").collect():
-        part = np.frombuffer(row.bits, np.uint8)
-        bits[row.bucket * len(part) : (row.bucket + 1) * len(part)] = part
-    found.bits = df.sparkSession.sparkContext.broadcast(bits)
-    return found
+        yield FilterPart(least, bucket_bits, starts, lengths, np.concatenate(bits), probes)

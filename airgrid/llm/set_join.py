@@ -7,8 +7,9 @@ of documents that share rare windows:
 1. Each text becomes a set of window hashes.  Texts with equal sets share a set id and are
    treated as one from here on.
 2. A shuffled count finds the windows that several sets hold, in classes of frequency.  A
-   Bloom filter of bounded size carries the classes to all tasks.  It only orders the
-   windows from rare to frequent, so a wrong answer costs time, never a link.
+   Bloom filter that grows with the shared windows carries the classes to all tasks.  It only
+   orders the windows from rare to frequent, so a wrong answer costs time, never a link.  Many
+   wrong answers would bring unrelated texts together in families, whose cost is not linear.
 3. Linked sets share one of their rarest windows, and the smaller set holds it at one of
    its very first positions.  The index list of a window is therefore kept in two position
    blocks, head and tail; lists without a head are skipped.  Sets that meet in a list
@@ -28,11 +29,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airgrid.llm.components import connected_components
-from airgrid.llm.count_filter import CountFilter, count_filter
+from airgrid.llm.count_filter import bucket_bits_for, filter_parts, filter_slices
 from airgrid.llm.tables import per_batch, small_side, stored
 from airgrid.llm.text import distinct_windows, mixed
 from airgrid.session import ship_package
@@ -40,6 +42,8 @@ from airgrid.session import ship_package
 WINDOW_WORDS = 5
 FREQUENCY_CLASSES = (2, 8, 64, 512, 4096)
 BLOCK_WINDOWS = 1 << 21
+#: The filter has 6 bits for each entry up to this size, which about a billion shared windows reach with half as many.
+FILTER_PROBES, MAX_FILTER_BYTES = 3, 1 << 28
 #: So many sets' family or group labels, two integers each, are broadcast; more are joined by shuffling.
 MAX_BROADCAST_SETS = 2_000_000
 
@@ -108,8 +112,7 @@ def different_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 def set_links(docs: DataFrame, total_windows: int) -> DataFrame:
     """Pairs of set ids that connect all linked sets; ``total_windows`` only sizes the work."""
-    shared = count_filter(docs.select("text"), lambda batch: different_sets(batch.column(0))[0], FREQUENCY_CLASSES, total_windows)
-    candidates = stored(candidate_sets(docs, shared), "candidates")
+    candidates = stored(candidate_sets(docs, shared_windows(docs, total_windows)), "candidates")
     entries = candidates.select("set_id", "n_head", F.posexplode("rare").alias("position", "window"))
     lists = (
         entries.groupBy("window")
@@ -121,7 +124,18 @@ def set_links(docs: DataFrame, total_windows: int) -> DataFrame:
     return linked_in_families(candidates.select("set_id", "windows").join(small_side(families, MAX_BROADCAST_SETS), "set_id"))
 
 
-def candidate_sets(docs: DataFrame, shared: CountFilter) -> DataFrame:
+def shared_windows(docs: DataFrame, total_windows: int) -> Broadcast:
+    """The filter that tells how many sets hold a window, in ``FREQUENCY_CLASSES``."""
+    bits = bucket_bits_for(total_windows)
+    slices = filter_slices(
+        docs.select("text"), lambda batch: different_sets(batch.column(0))[0], FREQUENCY_CLASSES, bits, FILTER_PROBES, MAX_FILTER_BYTES
+    )
+    # Every slice has 64 bits at least, so this bound keeps them in one part.
+    (whole,) = filter_parts(stored(slices, "filter"), FREQUENCY_CLASSES, bits, MAX_FILTER_BYTES + (8 << bits), FILTER_PROBES)
+    return docs.sparkSession.sparkContext.broadcast(whole)
+
+
+def candidate_sets(docs: DataFrame, shared: Broadcast) -> DataFrame:
     """Sets with a shared window among their rarest quarter.
 
     Returns ``set_id``, ``windows`` (all, packed), ``rare`` (the shared ones of the rarest quarter, rare
@@ -130,7 +144,7 @@ def candidate_sets(docs: DataFrame, shared: CountFilter) -> DataFrame:
 
     def choose(batch: pa.RecordBatch) -> pa.RecordBatch:
         windows, edges, ids = different_sets(batch.column(0))
-        classes = shared.classes(windows)
+        classes = shared.value.classes(windows)
         sizes = np.diff(edges)
         alone = np.concatenate([[0], np.cumsum(classes == 0)])[edges]
         alone = np.diff(alone)
