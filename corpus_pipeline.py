@@ -10,15 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgrid.llm import bpe, decontamination, line_rules, secrets, set_join
-from airgrid.llm.tables import stored
+from airgrid.llm.tables import small_side, stored
 from airgrid.sources.tables import read_table
 
+MAX_BROADCAST_IDS = 4_000_000
+
 
 def with_char_counts(docs: DataFrame) -> DataFrame:
     """``docs`` with ``n_chars`` counted from the texts."""
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without those whose ``doc_id`` is in ``dropped``; the texts are shuffled only if that is a long list."""
+    ids = small_side(stored(dropped.select("doc_id"), "dropped"), MAX_BROADCAST_IDS)
+    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the line and repetition rules reject, and cut boilerplate lines from the others.
 
@@ -30,13 +38,13 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near duplicates."""
     groups = set_join.near_duplicate_groups(docs)
-    return docs.join(groups.filter("doc_id <> component_id"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, groups.filter("doc_id <> component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold an item of the benchmark."""
     leaks = decontamination.benchmark_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, leaks)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
