@@ -2,12 +2,30 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
+
+from airgrid.plans import preparation, profiles
 from airgrid.sources import versions
 
+FROM_READINGS = [
+    "fault_days",
+]
+
+
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("name", FROM_READINGS)
+def test_readings_are_dealt_out_before_they_are_averaged(spark, sf0001, monkeypatch, name):
+    monkeypatch.setattr(preparation, "checkpointed", lambda df: df)
+    job = getattr(preparation, name, None) or getattr(profiles, name)
+    exchanges = re.findall(r"Exchange hashpartitioning\((site_code#\d+(?:, ts#\d+)?), \d+\), REPARTITION_BY_NUM", plan_of(job(spark, sf0001)))
+    assert {re.sub(r"#\d+", "", keys) for keys in exchanges} == {"site_code, ts", "site_code"}
+
+
 def test_keys_of_updates_are_not_broadcast(spark, tmp_path, monkeypatch):
     updates = spark.range(1000).selectExpr("id", "id AS value", "'a' AS part").persist()
     versions.upsert(updates, str(tmp_path), ["id"], "part")
