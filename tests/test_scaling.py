@@ -12,6 +12,7 @@ from airgrid.sources import versions
 FROM_READINGS = [
     "fault_days",
     "build_pollutant_datasets",
+    "year_coverage",
 ]
 
 
