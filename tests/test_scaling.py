@@ -13,6 +13,7 @@ FROM_READINGS = [
     "fault_days",
     "build_pollutant_datasets",
     "year_coverage",
+    "step_changes",
 ]
 
 
