@@ -82,18 +82,18 @@ def instrument_agreement(revised: DataFrame) -> DataFrame:
     """Each instrument against the mean of the others in the same hour: ``hours``, ``bias`` and ``mae``.
 
     ``revised`` has one row per site, hour, parameter and instrument.  Hours in which fewer than two
-    instruments have a value are left out.
+    instruments have a value are left out.  Rows that are dealt out by site and hour are compared where they are.
     """
-    reading = F.struct("poc", F.col("sample_measurement").alias("own"))
+    hour = Window.partitionBy("site_code", "ts", "parameter_name")
+    own = F.col("sample_measurement").alias("own")
     together = (
         revised.filter("sample_measurement IS NOT NULL")
-        .groupBy("site_code", "parameter_name", "ts")
-        .agg(F.sum("sample_measurement").alias("total"), F.count(F.lit(1)).alias("n"), F.collect_list(reading).alias("readings"))
+        .select("site_code", "parameter_name", "ts", "poc", own)
+        .withColumns({"total": F.sum("own").over(hour), "n": F.count(F.lit(1)).over(hour)})
         .filter("n > 1")
     )
     departure = F.col("own") - (F.col("total") - F.col("own")) / (F.col("n") - 1)
     return (
-        together.select("site_code", "parameter_name", "total", "n", F.inline("readings"))
-        .groupBy("site_code", "parameter_name", F.col("poc").cast("int").alias("poc"))
+        together.groupBy("site_code", "parameter_name", F.col("poc").cast("int").alias("poc"))
         .agg(F.count(F.lit(1)).alias("hours"), F.avg(departure).alias("bias"), F.avg(F.abs(departure)).alias("mae"))
     )

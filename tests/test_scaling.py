@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from airgrid.plans import preparation, profiles
+from airgrid.plans import preparation, profiles, readings
 from airgrid.sources import versions
 
 FROM_READINGS = [
@@ -36,3 +36,10 @@ def test_keys_of_updates_are_not_broadcast(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versions, "replace_partitions", lambda df, path, by: plans.append(plan_of(df)))
     versions.upsert(updates.filter("id < 10"), str(tmp_path), ["id"], "part")
     assert "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
+
+
+def test_instruments_are_compared_after_one_exchange_of_readings(spark, sf0001):
+    plan = plan_of(readings.instrument_agreement(spark, sf0001))
+    assert len(re.findall(r"Exchange hashpartitioning\(site_code#\d+, ts#", plan)) == 1
+    # The other one has the totals of each instrument.
+    assert plan.count("Exchange hashpartitioning") == 2
