@@ -14,6 +14,7 @@ FROM_READINGS = [
     "build_pollutant_datasets",
     "year_coverage",
     "step_changes",
+    "exceedance_counts",
 ]
 
 
