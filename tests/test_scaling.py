@@ -15,6 +15,7 @@ FROM_READINGS = [
     "year_coverage",
     "step_changes",
     "exceedance_counts",
+    "weather_null_profile",
 ]
 
 
