@@ -16,6 +16,7 @@ FROM_READINGS = [
     "step_changes",
     "exceedance_counts",
     "weather_null_profile",
+    "forward_fill_weather",
 ]
 
 
