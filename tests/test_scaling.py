@@ -17,6 +17,7 @@ FROM_READINGS = [
     "exceedance_counts",
     "weather_null_profile",
     "forward_fill_weather",
+    "exclusion_rule_hits",
 ]
 
 
