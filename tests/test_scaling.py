@@ -19,6 +19,7 @@ FROM_READINGS = [
     "forward_fill_weather",
     "exclusion_rule_hits",
     "build_weather_table",
+    "describe_weather",
 ]
 
 
