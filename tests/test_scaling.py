@@ -20,6 +20,7 @@ FROM_READINGS = [
     "exclusion_rule_hits",
     "build_weather_table",
     "describe_weather",
+    "weather_filter_audit",
 ]
 
 
