@@ -21,6 +21,7 @@ FROM_READINGS = [
     "build_weather_table",
     "describe_weather",
     "weather_filter_audit",
+    "step_summary",
 ]
 
 
