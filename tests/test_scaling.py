@@ -22,6 +22,7 @@ FROM_READINGS = [
     "describe_weather",
     "weather_filter_audit",
     "step_summary",
+    "longest_year_run",
 ]
 
 
