@@ -23,6 +23,7 @@ FROM_READINGS = [
     "weather_filter_audit",
     "step_summary",
     "longest_year_run",
+    "weather_complete_ratio",
 ]
 
 
