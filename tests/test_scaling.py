@@ -24,6 +24,7 @@ FROM_READINGS = [
     "step_summary",
     "longest_year_run",
     "weather_complete_ratio",
+    "missing_wind_speed",
 ]
 
 
