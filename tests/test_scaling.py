@@ -25,6 +25,7 @@ FROM_READINGS = [
     "longest_year_run",
     "weather_complete_ratio",
     "missing_wind_speed",
+    "lag_target",
 ]
 
 
