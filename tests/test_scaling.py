@@ -27,6 +27,7 @@ FROM_READINGS = [
     "missing_wind_speed",
     "lag_target",
     "persistence_baseline",
+    "prev_day_stats",
 ]
 
 
