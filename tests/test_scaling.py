@@ -6,6 +6,8 @@ import re
 
 import pytest
 
+from airgrid.operators import panel
+from airgrid.operators.readings import ingest_hourly
 from airgrid.plans import preparation, profiles, readings
 from airgrid.sources import versions
 
@@ -39,8 +41,12 @@ def plan_of(df) -> str:
 def test_readings_are_dealt_out_before_they_are_averaged(spark, sf0001, monkeypatch, name):
     monkeypatch.setattr(preparation, "checkpointed", lambda df: df)
     job = getattr(preparation, name, None) or getattr(profiles, name)
-    exchanges = re.findall(r"Exchange hashpartitioning\((site_code#\d+(?:, ts#\d+)?), \d+\), REPARTITION_BY_NUM", plan_of(job(spark, sf0001)))
+    plan = plan_of(job(spark, sf0001))
+    exchanges = re.findall(r"Exchange hashpartitioning\((site_code#\d+(?:, ts#\d+)?), \d+\), REPARTITION_BY_NUM", plan)
     assert {re.sub(r"#\d+", "", keys) for keys in exchanges} == {"site_code, ts", "site_code"}
+    # The groups of an hour are side by side before the rows of a site come together.
+    below = re.search(r"Exchange hashpartitioning\(site_code#\d+, \d+\), REPARTITION_BY_NUM.*?keys=\[(.*?)\]", plan, re.DOTALL)
+    assert "ts#" in below.group(1) and "file_group" not in below.group(1)
 
 
 def test_keys_of_updates_are_not_broadcast(spark, tmp_path, monkeypatch):
@@ -57,3 +63,23 @@ def test_instruments_are_compared_after_one_exchange_of_readings(spark, sf0001):
     assert len(re.findall(r"Exchange hashpartitioning\(site_code#\d+, ts#", plan)) == 1
     # The other one has the totals of each instrument.
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_panel_of_readings_equals_panel_of_stored_groups(spark):
+    # Made-up readings: two instruments, a poorly covered group and hours that files of two years share.
+    hours = spark.range(60).selectExpr("id", "date_format(timestamp'2014-12-31 00:00:00' + make_dt_interval(0, CAST(id AS INT)), 'yyyy-MM-dd HH:mm') AS t")
+    kinds = [("WIND", "Wind Speed - Resultant"), ("WIND", "Wind Direction - Resultant"), ("TEMP", "Outdoor Temperature"), ("PRESS", "Barometric pressure"),
+             ("RH_DP", "Relative Humidity "), ("88101", "PM2.5 - Local Conditions"), ("44201", "Ozone")]
+    kinds = spark.createDataFrame([(g, p, y, poc, n) for g, p in kinds for y in (2014, 2015) for poc in (1, 2) for n in (1, 2)],
+                                  "file_group string, parameter_name string, year int, poc int, site_num int")
+    raw = hours.crossJoin(kinds).filter("year = 2014 OR id > 20").filter("file_group <> 'TEMP' OR site_num = 1 OR id % 5 = 0").selectExpr(
+        "'A' AS state_name", "'B' AS county_name", "site_num", "parameter_name", "substr(t, 1, 10) AS date_local", "substr(t, 12) AS time_local",
+        "concat('hourly_', file_group, '_', year, '.csv') AS source_file",
+        "CASE WHEN id % 11 = 0 THEN NULL ELSE CAST(id * poc + year % 7 + length(parameter_name) AS DOUBLE) END AS sample_measurement",
+    )
+    sites = spark.createDataFrame([("A_B_1.0",), ("A_B_2.0",)], "site_code string")
+    for min_rows in (0, 30, 45):
+        whole = panel.site_hour_panel(ingest_hourly(raw, sites, min_rows), ["88101"])
+        found = panel.panel_of_readings(raw, sites, ["88101"], min_rows).select(whole.columns)
+        assert found.count() == whole.count() > 0
+        assert found.exceptAll(whole).isEmpty() and whole.exceptAll(found).isEmpty()
